@@ -65,7 +65,8 @@ class Warehouse:
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return conform(self.spark.read.parquet(self.path(name)), schema)
+        # The declared schema also covers an emptied table, which holds no files.
+        return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 
     def table(self, name: str) -> DataFrame:
         return self._read(name, WAREHOUSE_SCHEMAS[name])

@@ -68,8 +68,18 @@ class Warehouse:
         # The declared schema also covers an emptied table, which holds no files.
         return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 
-    def table(self, name: str) -> DataFrame:
-        return self._read(name, WAREHOUSE_SCHEMAS[name])
+    def table(self, name: str, without_load: str | None = None) -> DataFrame:
+        """A table's rows; ``without_load`` leaves out the segment of one load, which
+        lets a repeated attempt of that load see the table as it was before it."""
+        if without_load is None:
+            return self._read(name, WAREHOUSE_SCHEMAS[name])
+        schema = WAREHOUSE_SCHEMAS[name]
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        with_segment = T.StructType(schema.fields + [T.StructField(SEGMENT_COLUMN, T.StringType())])
+        df = self.spark.read.schema(with_segment).parquet(self.path(name))
+        keep = F.col(SEGMENT_COLUMN).isNull() | (F.col(SEGMENT_COLUMN) != F.lit(without_load))
+        return conform(df.where(keep), schema)
 
     def staged_events(self) -> DataFrame:
         return self._read("eventos_raw", STAGED_EVENT_SCHEMA)

@@ -20,10 +20,7 @@ _DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{2})$"
 def parse_event_date(c: Column | str) -> Column:
     """'dd/MM/yy' with the year read as 2000 + yy; NULL when it does not exist."""
     t = strip_space(F.col(c) if isinstance(c, str) else c)
-    iso = F.concat(
-        F.lit("20"), F.regexp_extract(t, _DATE, 3), F.lit("-"),
-        F.regexp_extract(t, _DATE, 2), F.lit("-"), F.regexp_extract(t, _DATE, 1))
-    return F.when(t.rlike(_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(t.rlike(_DATE), F.try_to_date(t, "dd/MM/yy"))
 
 
 def clock_millis(c: Column | str) -> Column:
@@ -32,12 +29,16 @@ def clock_millis(c: Column | str) -> Column:
     A trailing '*' (previous-day marker) must be removed by the caller first.
     """
     t = strip_space(F.col(c) if isinstance(c, str) else c)
-    h = F.regexp_extract(t, _CLOCK, 1).try_cast("int")
-    m = F.regexp_extract(t, _CLOCK, 2).try_cast("int")
-    s = F.regexp_extract(t, _CLOCK, 3).try_cast("int")
-    ms = F.regexp_extract(t, _CLOCK, 4).try_cast("int")
-    ok = t.rlike(_CLOCK) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, ((h * 60 + m) * 60 + s).cast("long") * 1000 + ms)
+    return clock_from_parts(t, F.split(t, "[:.]"))
+
+
+def clock_from_parts(t: Column, parts: Column) -> Column:
+    """Clock milliseconds from a stripped clock text and its split into [:.] parts."""
+    h, m, s = (parts.getItem(i).try_cast("int") for i in range(3))
+    ms = parts.getItem(3).try_cast("int")
+    ok = t.rlike(_CLOCK)
+    value = ((h * 60 + m) * 60 + s).cast("long") * 1000 + ms
+    return F.when(ok & (h <= 23) & (m <= 59) & (s <= 59), value)
 
 
 def local_clock_parts(c: Column | str) -> tuple[Column, Column]:

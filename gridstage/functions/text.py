@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, including the no-break space U+00A0.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space trimmed from the ends of delivered values: ASCII white space (tab, LF,
+# VT, FF, CR, space) and every Unicode space separator, the no-break space U+00A0
+# among them.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x20\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 # What must remain of a coordinate after cleaning: optional leading '-', digits with
 # at most one '.', at least one digit.
 _DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -34,7 +39,7 @@ def not_blank(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, the no-break space included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def decimal_text(c: Column | str) -> Column:

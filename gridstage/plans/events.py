@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstage.functions.temporal import (
-    MS_PER_DAY, clock_millis, epoch_millis, local_clock_parts, millis_to_timestamp_ntz,
-    parse_event_date,
+    MS_PER_DAY, clock_from_parts, clock_millis, epoch_millis, local_clock_parts,
+    millis_to_timestamp_ntz,
 )
 from gridstage.functions.text import not_blank, parse_decimal_mark_text, parse_int_text, strip_space
 from gridstage.operators.scans import max_before
@@ -25,23 +25,38 @@ THREE_HOURS_MS = 10_800_000
 
 
 def with_types(rows: DataFrame) -> DataFrame:
-    """Add event_date, utc_ms, local_ms, start_utc, start_local, tr_ms, angle."""
-    local_ms, starred = local_clock_parts("inicio_bsb")
-    date = parse_event_date("data_evento")
-    typed = (rows
-             .withColumn("event_date", date)
-             .withColumn("_utc_clock", clock_millis("inicio_utc"))
-             .withColumn("_local_clock", local_ms)
-             .withColumn("_starred", starred))
-    local_date = F.when(F.col("_starred"), F.date_sub("event_date", 1)).otherwise(F.col("event_date"))
-    return (typed
-            .withColumn("utc_ms", epoch_millis(F.col("event_date"), F.col("_utc_clock")))
-            .withColumn("local_ms", epoch_millis(local_date, F.col("_local_clock")))
+    """Add event_date, utc_ms, local_ms, start_utc, start_local, tr_ms, angle.
+
+    Built as successive projections (stripped text, then split clock parts, then
+    values) so that every intermediate is computed once per row.
+    """
+    stripped = rows.select(
+        "*",
+        strip_space("data_evento").alias("_d"),
+        strip_space("inicio_utc").alias("_u"),
+        strip_space("inicio_bsb").alias("_l0"))
+    split = stripped.select(
+        "*",
+        F.when(F.col("_d").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"),
+               F.try_to_date(F.col("_d"), "dd/MM/yy")).alias("event_date"),
+        F.split("_u", "[:.]").alias("_up"),
+        F.regexp_replace("_l0", r"\*$", "").alias("_l"),
+        F.col("_l0").endswith("*").alias("_star"))
+    clocks = split.select(
+        "*",
+        clock_from_parts(F.col("_u"), F.col("_up")).alias("_uc"),
+        clock_from_parts(F.col("_l"), F.split("_l", "[:.]")).alias("_lc"))
+    local_date = F.when(F.col("_star"), F.date_sub("event_date", 1)).otherwise(F.col("event_date"))
+    instants = clocks.select(
+        "*",
+        epoch_millis(F.col("event_date"), F.col("_uc")).alias("utc_ms"),
+        epoch_millis(local_date, F.col("_lc")).alias("local_ms"))
+    return (instants
             .withColumn("start_utc", millis_to_timestamp_ntz(F.col("utc_ms")))
             .withColumn("start_local", millis_to_timestamp_ntz(F.col("local_ms")))
             .withColumn("tr_ms", parse_int_text("tr_ms"))
             .withColumn("angle", parse_decimal_mark_text("variacao_defasagem"))
-            .drop("_utc_clock", "_local_clock", "_starred"))
+            .drop("_d", "_u", "_l0", "_up", "_l", "_star", "_uc", "_lc"))
 
 
 def typed_event_log(events: DataFrame) -> DataFrame:
@@ -50,9 +65,21 @@ def typed_event_log(events: DataFrame) -> DataFrame:
         "src_file", "src_line", "event_date", "start_utc", "start_local", "tr_ms", "angle")
 
 
+_TYPED_INPUT = ["idx", "data_evento", "agente", "inicio_utc", "inicio_bsb", "tr_ms", "variacao_defasagem"]
+
+
 def observations(events: DataFrame) -> DataFrame:
     """Typed data rows, one per (src_file, src_line)."""
-    return with_types(distinct_lines(data_rows(events)))
+    return with_types(distinct_lines(data_rows(events), _TYPED_INPUT))
+
+
+def _instants(events: DataFrame) -> DataFrame:
+    """(utc_ms, agente, n): observations per start instant and agent, materialised
+    because every instant-based job reads it more than once."""
+    obs = with_types(distinct_lines(data_rows(events), _TYPED_INPUT))
+    return (obs.where(F.col("utc_ms").isNotNull())
+            .groupBy("utc_ms", "agente").agg(F.count(F.lit(1)).alias("n"))
+            .checkpoint(eager=True))
 
 
 def fill_continuation_rows(events: DataFrame) -> DataFrame:
@@ -92,7 +119,7 @@ def match_cross_agent_events(events: DataFrame, window_ms: int = 1000) -> DataFr
     obs = observations(events).where(F.col("utc_ms").isNotNull()).select(
         "src_file", "src_line", "agente", "utc_ms")
     cols = ["src_file", "src_line", "agente", "utc_ms"]
-    bucketed = obs.withColumn("_b", F.floor(F.col("utc_ms") / window_ms))
+    bucketed = obs.withColumn("_b", F.floor(F.col("utc_ms") / window_ms)).checkpoint(eager=True)
     x = bucketed.select(*[F.col(c).alias(f"{c}_x") for c in cols], "_b")
     # y meets x in its own bucket and in the bucket before it.
     y = bucketed.select(*[F.col(c).alias(f"{c}_y") for c in cols],
@@ -122,29 +149,29 @@ def match_cross_agent_events(events: DataFrame, window_ms: int = 1000) -> DataFr
 def incident_clusters(events: DataFrame, gap_ms: int = 2000) -> DataFrame:
     """Runs of start instants (all agents) with no gap over ``gap_ms``.
 
-    Works on distinct instants, windowed per day with a carry from earlier days, so
-    neither a hot instant nor the global order lands in one task.
+    Works on distinct instants, windowed per day with a carry from earlier days (one
+    small row per day), so neither a hot instant nor the global order lands in one task.
     """
-    obs = observations(events).where(F.col("utc_ms").isNotNull()).select("agente", "utc_ms")
-    instants = (obs.groupBy("utc_ms").agg(F.count(F.lit(1)).alias("n"))
+    pairs = _instants(events)
+    instants = (pairs.groupBy("utc_ms").agg(F.sum("n").alias("n"))
                 .withColumn("_day", F.floor(F.col("utc_ms") / MS_PER_DAY)))
-    by_day = Window.partitionBy("_day").orderBy("utc_ms")
-    days = instants.groupBy("_day").agg(F.min("utc_ms").alias("_first"), F.max("utc_ms").alias("_last"))
+    days = instants.groupBy("_day").agg(F.max("utc_ms").alias("_last"))
     earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_prev_last", F.max("_last").over(earlier))
+    days = days.select("_day", F.max("_last").over(earlier).alias("_prev_last"))
+    by_day = Window.partitionBy("_day").orderBy("utc_ms")
     prev = F.coalesce(F.lag("utc_ms").over(by_day), F.col("_prev_last"))
-    flagged = (instants.join(days.select("_day", "_prev_last"), "_day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = (instants.join(days, "_day")
                .withColumn("_start", F.when(prev.isNull() | (F.col("utc_ms") - prev > gap_ms),
-                                            F.col("utc_ms"))))
-    running = Window.partitionBy("_day").orderBy("utc_ms").rowsBetween(Window.unboundedPreceding, 0)
-    flagged = flagged.withColumn("_incident", F.max("_start").over(running))
+                                            F.col("utc_ms")))
+               .withColumn("_incident", F.max("_start").over(running))
+               .checkpoint(eager=True))
     day_last_start = flagged.groupBy("_day").agg(F.max("_start").alias("_day_start"))
     carry = day_last_start.select("_day", F.max("_day_start").over(earlier).alias("_carry"))
     assigned = (flagged.join(carry, "_day")
-                .withColumn("incident", F.coalesce("_incident", "_carry"))
-                .select("utc_ms", "n", "incident"))
-    agents = (obs.select("utc_ms", "agente").distinct()
-              .join(assigned.select("utc_ms", "incident"), "utc_ms")
+                .select("utc_ms", "n", F.coalesce("_incident", "_carry").alias("incident"))
+                .checkpoint(eager=True))
+    agents = (pairs.join(assigned.select("utc_ms", "incident"), "utc_ms")
               .groupBy("incident").agg(F.countDistinct("agente").alias("agents")))
     sizes = assigned.groupBy("incident").agg(
         F.max("utc_ms").alias("_end"), F.sum("n").alias("observations"))

@@ -19,10 +19,14 @@ def data_rows(events: DataFrame) -> DataFrame:
     return events.where(is_data_row())
 
 
-def distinct_lines(events: DataFrame) -> DataFrame:
-    """One row per (src_file, src_line): copies of a redelivered file are identical,
-    so which one is kept does not matter."""
-    return events.dropDuplicates(["src_file", "src_line"])
+def distinct_lines(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (src_file, src_line): rows sharing a file and line are identical
+    copies of a redelivered file, so a hash distinct over the needed columns (the
+    line's key among them) gives one row per line, and partial aggregation drops the
+    copies before the shuffle."""
+    keep = ["src_file", "src_line"] + [c for c in (columns or events.columns)
+                                       if c not in ("src_file", "src_line")]
+    return events.select(*keep).distinct()
 
 
 def drop_reason() -> Column:

@@ -151,3 +151,54 @@ SELECT d.agente, t.id_terminal, coalesce(t.terminals, 0) AS terminals, d.data_ro
   (SELECT agente, count(*) AS data_rows FROM eventos_raw WHERE {DATA_ROWS} GROUP BY agente) d
 LEFT JOIN (SELECT agente, min(id_terminal) AS id_terminal, count(DISTINCT id_terminal) AS terminals
            FROM terminal WHERE agente IS NOT NULL GROUP BY agente) t ON t.agente = d.agente"""
+
+_KNOWN_STATE = ("(m.state IS NOT NULL AND m.state IN (SELECT acr_unidade_federativa FROM all_state "
+                "WHERE acr_unidade_federativa IS NOT NULL))")
+
+METADATA_ROW_OUTCOMES_SQL = f"""WITH {_DIMENSIONS}
+SELECT src_file, src_line, outcome, count(*) AS copies FROM (
+  SELECT m.src_file, m.src_line, CASE
+    WHEN NOT {_KNOWN_STATE} THEN 'no_state'
+    WHEN m.lat IS NULL OR m.lat = '' THEN 'blank_latitude'
+    WHEN m.c_lat IS NULL THEN 'bad_latitude'
+    WHEN m.c_long IS NULL THEN 'bad_longitude'
+    WHEN m.idname IS NULL THEN 'missing_name'
+    WHEN m.c_volt IS NULL THEN 'bad_voltage'
+    ELSE 'loaded' END AS outcome
+  FROM cleaned m) v GROUP BY ALL"""
+
+VALIDATE_METADATA_STRICT_SQL = f"""WITH {_DIMENSIONS},
+checked AS (SELECT * FROM cleaned m WHERE {_KNOWN_STATE})
+SELECT src_file, src_line, reason, count(*) AS copies FROM (
+  SELECT src_file, src_line, 'bad_latitude' AS reason FROM checked
+    WHERE lat IS NOT NULL AND lat <> '' AND c_lat IS NULL
+  UNION ALL SELECT src_file, src_line, 'bad_longitude' FROM checked
+    WHERE lat IS NOT NULL AND lat <> '' AND c_long IS NULL
+  UNION ALL SELECT src_file, src_line, 'missing_name' FROM checked
+    WHERE idname IS NULL AND c_lat IS NOT NULL AND c_long IS NOT NULL
+  UNION ALL SELECT src_file, src_line, 'bad_voltage' FROM checked
+    WHERE c_volt IS NULL AND c_lat IS NOT NULL AND c_long IS NOT NULL) v
+GROUP BY ALL"""
+
+LOAD_TERMINAL_METADATA_SQL = f"""WITH {_DIMENSIONS},
+loc_rejects AS (SELECT count(*) AS n FROM cleaned m
+  WHERE m.lat IS NOT NULL AND m.lat <> '' AND {_KNOWN_STATE} AND (m.c_lat IS NULL OR m.c_long IS NULL)),
+matched_keys AS (SELECT DISTINCT si.state, l.latitude, l.longitude FROM state_ids si
+  JOIN all_location l ON l.id_unidade_federativa = si.id_unidade_federativa WHERE l.id_localizacao IS NOT NULL),
+term_rejects AS (SELECT count(*) AS n FROM cleaned m
+  WHERE (m.idname IS NULL OR m.c_volt IS NULL)
+    AND EXISTS (SELECT 1 FROM matched_keys k WHERE k.state = m.state AND k.latitude = m.c_lat
+                AND k.longitude = m.c_long))
+SELECT 'area' AS table_name, (SELECT count(*) FROM new_area) AS rows_added, 0 AS rows_rejected
+UNION ALL SELECT 'unidade_federativa', (SELECT count(*) FROM new_state), 0
+UNION ALL SELECT 'localizacao', (SELECT count(*) FROM new_location), (SELECT n FROM loc_rejects)
+UNION ALL SELECT 'terminal', (SELECT count(*) FROM new_terminal), (SELECT n FROM term_rejects)"""
+
+LOAD_EVENT_LOG_SQL = f"""WITH d AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE {DATA_ROWS}) AS events,
+         count(*) FILTER (WHERE {DATA_ROWS} AND link_oscilo IS NOT NULL AND link_oscilo <> '') AS links
+  FROM eventos_raw)
+SELECT 'evento' AS table_name, events AS rows_added, total - events AS rows_dropped FROM d
+UNION ALL SELECT 'evento_og', links, events - links FROM d
+UNION ALL SELECT 'evento_cf', events, 0 FROM d"""

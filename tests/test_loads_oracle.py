@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from gridstage.plans import loads, loads_sql, staging
+from gridstage.plans import loads, loads_sql, reports, staging
 
 from oracle import assert_same_rows
 
@@ -25,6 +25,11 @@ CASES = [
     (staging.sort_numeric_text, loads_sql.SORT_NUMERIC_TEXT_SQL),
     (staging.assign_surrogate_keys, loads_sql.ASSIGN_SURROGATE_KEYS_SQL),
     (staging.join_first_match, loads_sql.JOIN_FIRST_MATCH_SQL),
+    (reports.metadata_row_outcomes_of, loads_sql.METADATA_ROW_OUTCOMES_SQL),
+    (reports.validate_metadata_strict_of, loads_sql.VALIDATE_METADATA_STRICT_SQL),
+    (reports.distinct_metadata_rows_of, loads_sql.DISTINCT_METADATA_ROWS_SQL),
+    (loads.load_terminal_metadata_summary, loads_sql.LOAD_TERMINAL_METADATA_SQL),
+    (loads.load_event_log_summary, loads_sql.LOAD_EVENT_LOG_SQL),
 ]
 
 
@@ -36,6 +41,5 @@ def test_matches_reference_sql(spark, job, sql, folder):
 
 
 def test_hierarchy_counts_match_reference_sql(spark, sf_small):
-    from gridstage.plans import reports
     assert_same_rows(reports.event_counts_by_hierarchy_of(spark, sf_small),
                      loads_sql.EVENT_COUNTS_BY_HIERARCHY_SQL, sf_small)

@@ -19,15 +19,20 @@ from gridstage.plans.staging import data_rows
 from gridstage.sources.warehouse import Warehouse
 from gridstage.model import WAREHOUSE_SCHEMAS
 
-
-def left_join_non_null(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` where rows with a NULL key skip the join: NULL keys would
-    otherwise all hash to one task."""
-    extra = [c for c in dim.columns if c != key]
-    matched = df.where(F.col(key).isNotNull()).join(dim, key, "left")
-    unmatched = df.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra])
-    return matched.unionByName(unmatched)
+# Hash values over which rows with a NULL join key are spread.
+NULL_KEY_SPREAD = 64
+_NULL_SALT = "_gs_null_salt"
+
+
+def left_join_non_null(df: DataFrame, dim: DataFrame, key: str, spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """Left join on ``key``. A NULL key matches nothing, but every NULL hashes to the same
+    task; those rows get a second join column with ``spread`` hashed values (0 on
+    matched rows and on the dimension), so they fan out over many tasks. One join, one
+    pass over ``df``."""
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(spread))).otherwise(F.lit(0))
+    left = df.withColumn(_NULL_SALT, salt.cast("int"))
+    right = dim.withColumn(_NULL_SALT, F.lit(0))
+    return left.join(right, [key, _NULL_SALT], "left").drop(_NULL_SALT)
 
 
 def area_chain(terminal: DataFrame, location: DataFrame, state: DataFrame, area: DataFrame) -> DataFrame:

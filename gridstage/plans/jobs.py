@@ -34,7 +34,7 @@ from gridstage.plans.loads import (
 from gridstage.plans.staging import data_rows, distinct_lines
 from gridstage.plans.synthetic import plan_seed
 from gridstage.functions.text import not_blank
-from gridstage.sources.warehouse import Warehouse, conform, path_exists
+from gridstage.sources.warehouse import Warehouse, conform, path_exists, touch
 
 SUMMARY_SCHEMA = "table_name string, rows_added long, rows_rejected long"
 
@@ -44,7 +44,13 @@ class AuditFailed(RuntimeError):
 
 
 def audit_new_rows(new: dict[str, DataFrame], current: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
-    """Violations (table, check, rows) among rows about to be appended."""
+    """Violations (table, check, rows) among rows about to be appended.
+
+    Per table: one aggregate pass counts missing required values, NULL ids and trigger
+    types outside the domain; one grouping by id finds ids repeated within the new
+    rows; a semi join finds ids already stored. Foreign keys compare distinct child ids
+    with the parent ids as they will be after the load.
+    """
     checks: list[DataFrame] = []
 
     def add(table: str, kind: str, bad: DataFrame) -> None:
@@ -53,15 +59,20 @@ def audit_new_rows(new: dict[str, DataFrame], current: dict[str, DataFrame]) ->
 
     for table, rows in new.items():
         key = primary_key(table)
+        counts = [F.count(F.when(F.col(key).isNull(), 1)).alias("primary_key")]
         for column in REQUIRED.get(table, []):
-            add(table, "not_null", rows.where(F.col(column).isNull()))
+            counts.append(F.count(F.when(F.col(column).isNull(), 1)).alias(f"not_null:{column}"))
         if table in DOMAINS:
             column, allowed = DOMAINS[table]
-            add(table, "domain", rows.where(F.col(column).isNotNull() & ~F.col(column).isin(allowed)))
-        ids = rows.select(key)
-        add(table, "primary_key", ids.where(F.col(key).isNull()))
+            counts.append(F.count(F.when(F.col(column).isNotNull() & ~F.col(column).isin(allowed), 1))
+                          .alias("domain"))
+        flat = rows.agg(*counts)
+        checks.append(flat.select(F.lit(table).alias("table_name"), F.explode(F.array(*[
+            F.struct(F.lit(c.split(":")[0]).alias("check_kind"), F.col(f"`{c}`").cast("long").alias("rows"))
+            for c in flat.columns])).alias("c")).select("table_name", "c.check_kind", "c.rows"))
+        ids = rows.select(key).where(F.col(key).isNotNull())
         add(table, "primary_key", ids.groupBy(key).count().where(F.col("count") > 1))
-        add(table, "primary_key", ids.join(current[table].select(key), key, "left_semi"))
+        add(table, "primary_key", ids.join(current[table].select(key).distinct(), key, "left_semi"))
     for fk in FOREIGN_KEYS:
         if fk.child not in new:
             continue
@@ -71,7 +82,9 @@ def audit_new_rows(new: dict[str, DataFrame], current: dict[str, DataFrame]) ->
         child = new[fk.child].where(F.col(fk.column).isNotNull()).select(
             F.col(fk.column).alias(fk.parent_key)).distinct()
         add(fk.child, "foreign_key", child.join(parent.distinct(), fk.parent_key, "left_anti"))
-    found = reduce(lambda a, b: a.unionByName(b), checks).where(F.col("rows") > 0).collect()
+    found = (reduce(lambda a, b: a.unionByName(b), checks)
+             .groupBy("table_name", "check_kind").agg(F.sum("rows").alias("rows"))
+             .where(F.col("rows") > 0).collect())
     return [(r["table_name"], r["check_kind"], int(r["rows"])) for r in found]
 
 
@@ -89,23 +102,34 @@ class LoadRun:
         return f"{self.dir}/markers/{name}"
 
     def done(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self._marker(name)}/_SUCCESS")
+        return path_exists(self.spark, self._marker(name))
 
     def mark(self, name: str) -> None:
-        self.spark.createDataFrame([(name,)], "step string").coalesce(1).write.mode(
-            "overwrite").parquet(self._marker(name))
+        touch(self.spark, self._marker(name))
 
-    def stage(self, plan: Callable[[], tuple[dict[str, DataFrame], list[tuple]]]) -> None:
-        """Run ``plan`` (new rows per table and summary rows) unless already staged."""
+    def stage(self, plan: Callable[[], tuple[dict[str, DataFrame], list[tuple]]],
+              audit: Callable[[dict[str, DataFrame]], list[tuple[str, str, int]]]) -> None:
+        """Run ``plan`` (new rows per table and summary rows) unless already staged,
+        write its rows under the load's folder and audit the written rows; a failed
+        audit raises before the staging is marked complete, so nothing is published."""
         if self.done("staged"):
             return
         new, summary = plan()
         for name, rows in new.items():
             conform(rows, WAREHOUSE_SCHEMAS[name]).write.mode("overwrite").parquet(self.staged.path(name))
+        failures = audit({name: self.staged.table(name) for name in new})
+        if failures:
+            raise AuditFailed(f"load {self.load_id} not published: {failures}")
         self.spark.createDataFrame(summary, SUMMARY_SCHEMA).coalesce(1).write.mode(
             "overwrite").parquet(f"{self.dir}/summary")
         self.mark("staged")
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write side output of the load (quarantined or dropped rows) and read it back."""
+        path = f"{self.dir}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def summary(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.dir}/summary")
 
@@ -149,21 +173,15 @@ def load_all(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame, eve
     def plan():
         tables = warehouse.tables()
         meta, ev, new = _plan_full_load(metadata, events, tables)
-        failures = audit_new_rows(new, tables)
-        if failures:
-            raise AuditFailed(f"load {load_id} not published: {failures}")
-        staged_new = {}
-        for name, rows in new.items():
-            staged_new[name] = rows
-        rejected = {r["table_name"]: int(r["n"]) for r in meta.quarantine.groupBy("table_name").agg(
+        quarantine = run.keep("quarantine", meta.quarantine)
+        run.keep("dropped", ev.dropped)
+        rejected = {r["table_name"]: int(r["n"]) for r in quarantine.groupBy("table_name").agg(
             F.count(F.lit(1)).alias("n")).collect()}
-        meta.quarantine.write.mode("overwrite").parquet(f"{run.dir}/quarantine")
-        ev.dropped.write.mode("overwrite").parquet(f"{run.dir}/dropped")
         summary = [(n, None, rejected.get(n, 0)) for n in meta.new_rows()]
         summary += [(n, None, dropped) for n, _, dropped in event_summary(events, ev)]
-        return staged_new, summary
+        return new, summary
 
-    run.stage(plan)
+    run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
     # Added counts come from the staged rows, which are what gets published.
     order = [t for t in TABLES if t != "evento_sp"]
     published_now = run.publish(order, on_published)
@@ -191,19 +209,18 @@ def seed_synthetic(spark: SparkSession, warehouse: Warehouse, load_id: str, n: i
     and terminals. Returns (table_name, rows_after) for all eight tables."""
     run = LoadRun(warehouse, load_id)
 
-    def plan():
+    def emptied() -> dict[str, DataFrame]:
+        # The event tables are replaced, so generation and audit see them empty.
         tables = warehouse.tables()
-        # The event tables are replaced, so generation sees them empty.
-        emptied = dict(tables)
         for name in EVENT_TABLES:
-            emptied[name] = spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-        new = plan_seed(spark, emptied, n, seed)
-        failures = audit_new_rows(new, emptied)
-        if failures:
-            raise AuditFailed(f"seed {load_id} not published: {failures}")
+            tables[name] = spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+        return tables
+
+    def plan():
+        new = plan_seed(spark, emptied(), n, seed)
         return new, [(name, None, 0) for name in new]
 
-    run.stage(plan)
+    run.stage(plan, lambda staged: audit_new_rows(staged, emptied()))
     order = ["evento", "evento_sp", "evento_og", "evento_cf", "unidade_federativa", "localizacao",
              "terminal"]
     run.publish(order, replace=tuple(EVENT_TABLES))
@@ -238,16 +255,12 @@ def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: Da
         F.coalesce("links_added", F.lit(0)).alias("links_added"))
 
     def plan():
-        tables = warehouse.tables()
-        ev = plan_event_load(fresh, tables)
+        ev = plan_event_load(fresh, warehouse.tables())
         new = {k: v.select(*WAREHOUSE_SCHEMAS[k].names) for k, v in ev.new_rows().items()}
-        failures = audit_new_rows(new, tables)
-        if failures:
-            raise AuditFailed(f"file load {load_id} not published: {failures}")
-        report.write.mode("overwrite").parquet(f"{run.dir}/report")
+        run.keep("report", report)
         return new, []
 
-    run.stage(plan)
+    run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
     run.publish(["evento", "evento_og", "evento_cf"])
     result = spark.read.parquet(f"{run.dir}/report")
     # Record the files last: a crash before this point re-runs the same load id.

@@ -29,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (parents included), replacing any earlier one:
+    a progress marker whose existence is the whole message."""
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name with the schema's types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

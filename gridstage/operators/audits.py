@@ -101,15 +101,47 @@ def constraint_checks() -> list[tuple[str, str]]:
 
 
 def audit_all_constraints(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, check_kind, violations, passed): one row per check, zeros included."""
-    found = _union([
-        audit_not_null(tables).select("table_name", F.lit("not_null").alias("check_kind"), "rows"),
-        audit_primary_key(tables).select("table_name", F.lit("primary_key").alias("check_kind"), "rows"),
-        audit_unique(tables).select("table_name", F.lit("unique").alias("check_kind"), "rows"),
-        audit_domain(tables).select(F.lit("evento").alias("table_name"),
-                                    F.lit("domain").alias("check_kind"), "rows"),
-        audit_foreign_key(tables).select("table_name", F.lit("foreign_key").alias("check_kind"), "rows"),
-    ]).groupBy("table_name", "check_kind").agg(F.sum("rows").alias("violations"))
+    """(table_name, check_kind, violations, passed): one row per check, zeros included.
+
+    Each violation count equals the sum of the ``rows`` column of the matching audit,
+    computed with fewer passes: missing required values and domain violations of a
+    table come from one aggregate over it, and one grouping by id per table serves both
+    its primary-key check and the foreign keys that point at it.
+    """
+    counts: list[DataFrame] = []
+
+    def total(table: str, kind: str, df: DataFrame, column: str) -> None:
+        counts.append(df.agg(F.sum(column).alias("violations")).select(
+            F.lit(table).alias("table_name"), F.lit(kind).alias("check_kind"), "violations"))
+
+    per_key = {}
+    for table in TABLES:
+        df = tables[table]
+        flags = []
+        if table in REQUIRED:
+            flags.append(reduce(lambda a, b: a + b, [
+                F.count(F.when(F.col(c).isNull(), 1)) for c in REQUIRED[table]]).alias("not_null"))
+        if table in DOMAINS:
+            column, allowed = DOMAINS[table]
+            flags.append(F.count(F.when(F.col(column).isNotNull() & ~F.col(column).isin(allowed), 1))
+                         .alias("domain"))
+        if flags:
+            flat = df.agg(*flags)
+            counts.append(flat.select(F.lit(table).alias("table_name"), F.explode(F.array(*[
+                F.struct(F.lit(c).alias("check_kind"), F.col(c).cast("long").alias("violations"))
+                for c in flat.columns])).alias("c")).select("table_name", "c.check_kind", "c.violations"))
+        key = primary_key(table)
+        per_key[table] = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        total(table, "primary_key",
+              per_key[table].where(F.col("_key").isNull() | (F.col("_n") > 1)), "_n")
+    total_unique = audit_unique(tables).groupBy("table_name").agg(F.sum("rows").alias("violations"))
+    counts.append(total_unique.select("table_name", F.lit("unique").alias("check_kind"), "violations"))
+    for fk in FOREIGN_KEYS:
+        child = (tables[fk.child].where(F.col(fk.column).isNotNull())
+                 .groupBy(F.col(fk.column).alias("_key")).agg(F.count(F.lit(1)).alias("_n")))
+        parent = per_key[fk.parent].where(F.col("_key").isNotNull()).select("_key")
+        total(fk.child, "foreign_key", child.join(parent, "_key", "left_anti"), "_n")
+    found = _union(counts).groupBy("table_name", "check_kind").agg(F.sum("violations").alias("violations"))
     checks = spark.createDataFrame(constraint_checks(), "table_name string, check_kind string")
     return (checks.join(found, ["table_name", "check_kind"], "left")
             .select("table_name", "check_kind",

@@ -35,10 +35,11 @@ def test_matches_reference_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, root), sql, root)
 
 
-def test_all_constraints_sums_the_audits(spark, sf_small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_all_constraints_sums_the_audits(spark, folder):
     from gridstage.operators import audits
     from gridstage.sources.warehouse import Warehouse
-    tables = Warehouse(spark, sf_small).tables()
+    tables = Warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).tables()
     report = {(r.table_name, r.check_kind): (r.violations, r.passed)
               for r in audits.audit_all_constraints(spark, tables).collect()}
     assert len(report) == 23
@@ -51,3 +52,4 @@ def test_all_constraints_sums_the_audits(spark, sf_small):
         sums[("evento", "domain")] = sums.get(("evento", "domain"), 0) + r.rows
     for key, (violations, passed) in report.items():
         assert violations == sums.get(key, 0) and passed == (violations == 0)
+

@@ -8,6 +8,7 @@ Subpackages:
   sources    staged inputs: warehouse folders and delimited-file scanners
   plans      whole jobs: normalising loads, synthetic seeds, reports and analytics
   streaming  Structured Streaming versions of the file loads and counts
+  session    the adaptive-execution settings the jobs are written for
 """
 
 from gridstage.model import TABLES, WAREHOUSE_SCHEMAS

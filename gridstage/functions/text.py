@@ -1,6 +1,6 @@
 """Text cleaning expressions for the delivered files.
 
-They reproduce how the original loading scripts read locale-formatted text, flaws
+They read locale-formatted text the way the warehouse loads always have, quirks
 included (hemisphere letters and units are dropped, not interpreted), and return NULL
 instead of failing so that callers can quarantine the rows.
 """

@@ -1,7 +1,7 @@
 """Analytics over the staged event log: typing, recovery of dropped rows, clock
 checks, cross-agent matching, incident grouping and severity statistics.
 
-The original load discards dates, clocks and severities; these jobs recover them.
+The normalising load keeps no dates, clocks or severities; these jobs recover them.
 Instants are integer milliseconds (no zone) so gaps and buckets are exact. Jobs that
 look at observations rather than delivered rows take one row per (src_file, src_line),
 so a redelivered file counts once.

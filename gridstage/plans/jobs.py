@@ -1,13 +1,15 @@
 """Jobs that write the warehouse.
 
-Publishing follows the original load's order, parents first, but is made safe for a
+Publishing goes parents first and is made safe for a
 cluster where an executor or the whole job can be lost:
 
-1. Plan every table's new rows from the current warehouse and audit them (required
-   columns, ids unique within and against the table, trigger domain, foreign keys
-   against the tables as they will be). A failed audit raises and writes nothing.
-2. Stage the planned rows as Parquet under the load's own folder, then mark the
-   staging complete. A restart reuses them, so ids never change between attempts.
+1. Plan every table's new rows from the current warehouse and stage them as Parquet
+   under the load's own folder.
+2. Audit the staged rows (required columns, ids unique within and against the table,
+   trigger domain, foreign keys against the tables as they will be). A failed audit
+   raises before the staging is marked complete, so no table changes. Otherwise the
+   staging is marked complete and a restart reuses it, so ids never change between
+   attempts.
 3. Publish each table as the load's own segment (dynamic partition overwrite: a
    repeated publish replaces the segment instead of adding to it) and mark it done.
 

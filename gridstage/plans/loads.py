@@ -1,7 +1,7 @@
 """Normalising loads: staged metadata and event rows into the keyed warehouse.
 
 Each step returns the rows it would append; nothing here writes. ``jobs`` publishes
-them. Every step reproduces the original loading statements:
+them. The rules of each step:
 
 - areas: each distinct non-blank ``area`` text, used as both name and acronym;
 - states: each distinct non-NULL ``state`` joined to areas by acronym, lowest area id;

@@ -1,6 +1,6 @@
 """Synthetic warehouse rows for a front end, generated on the executors.
 
-Follows the seed script of the original project: n events alternating between two
+The seed writes n events alternating between two
 trigger types and two named terminals, each validating the event two before it; one
 capture, link and marker for each of the first n events; n numbered states attached
 round-robin to the first five areas; one random point per state and one terminal per

@@ -22,6 +22,7 @@ from gridstage.plans.staging import data_rows, distinct_lines
 from gridstage.sources.warehouse import Warehouse
 
 THREE_HOURS_MS = 10_800_000
+MS_PER_HOUR = 3_600_000
 
 
 def with_types(rows: DataFrame) -> DataFrame:
@@ -146,29 +147,31 @@ def match_cross_agent_events(events: DataFrame, window_ms: int = 1000) -> DataFr
         (other("utc_ms") - pick("utc_ms")).alias("delta_ms"))
 
 
-def incident_clusters(events: DataFrame, gap_ms: int = 2000) -> DataFrame:
+def incident_clusters(events: DataFrame, gap_ms: int = 2000, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Runs of start instants (all agents) with no gap over ``gap_ms``.
 
-    Works on distinct instants, windowed per day with a carry from earlier days (one
-    small row per day), so neither a hot instant nor the global order lands in one task.
+    Works on distinct instants, ordered inside fixed time buckets (an hour by default)
+    with a carry from earlier buckets (one small row per bucket), so neither a hot
+    instant, a hot day nor the global order lands in one task: a bucket holds at most
+    ``bucket_ms`` distinct instants.
     """
     pairs = _instants(events)
     instants = (pairs.groupBy("utc_ms").agg(F.sum("n").alias("n"))
-                .withColumn("_day", F.floor(F.col("utc_ms") / MS_PER_DAY)))
-    days = instants.groupBy("_day").agg(F.max("utc_ms").alias("_last"))
-    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("_day", F.max("_last").over(earlier).alias("_prev_last"))
-    by_day = Window.partitionBy("_day").orderBy("utc_ms")
-    prev = F.coalesce(F.lag("utc_ms").over(by_day), F.col("_prev_last"))
-    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    flagged = (instants.join(days, "_day")
+                .withColumn("_bucket", F.floor(F.col("utc_ms") / bucket_ms)))
+    buckets = instants.groupBy("_bucket").agg(F.max("utc_ms").alias("_last"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("_bucket", F.max("_last").over(earlier).alias("_prev_last"))
+    in_bucket = Window.partitionBy("_bucket").orderBy("utc_ms")
+    prev = F.coalesce(F.lag("utc_ms").over(in_bucket), F.col("_prev_last"))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = (instants.join(buckets, "_bucket")
                .withColumn("_start", F.when(prev.isNull() | (F.col("utc_ms") - prev > gap_ms),
                                             F.col("utc_ms")))
                .withColumn("_incident", F.max("_start").over(running))
                .checkpoint(eager=True))
-    day_last_start = flagged.groupBy("_day").agg(F.max("_start").alias("_day_start"))
-    carry = day_last_start.select("_day", F.max("_day_start").over(earlier).alias("_carry"))
-    assigned = (flagged.join(carry, "_day")
+    bucket_last_start = flagged.groupBy("_bucket").agg(F.max("_start").alias("_bucket_start"))
+    carry = bucket_last_start.select("_bucket", F.max("_bucket_start").over(earlier).alias("_carry"))
+    assigned = (flagged.join(carry, "_bucket")
                 .select("utc_ms", "n", F.coalesce("_incident", "_carry").alias("incident"))
                 .checkpoint(eager=True))
     agents = (pairs.join(assigned.select("utc_ms", "incident"), "utc_ms")

@@ -117,7 +117,9 @@ def test_cross_agent_matches(case):
     assert set(got) == expected
 
 
-def test_incident_clusters(case):
+@pytest.mark.parametrize("bucket_ms", [events.MS_PER_HOUR, 1500, 7])
+def test_incident_clusters(case, bucket_ms):
+    # Buckets shorter than the gap make incidents run across many buckets.
     df, rows = case
     obs = sorted((r for r in brute.observations(rows) if r["utc_ms"] is not None), key=lambda r: r["utc_ms"])
     incidents, current = [], []
@@ -131,7 +133,7 @@ def test_incident_clusters(case):
     expected = {ts(c[0]["utc_ms"]): (ts(c[-1]["utc_ms"]), len(c), len({r["agente"] for r in c}))
                 for c in incidents}
     got = {r.incident_start: (r.incident_end, r.observations, r.agents)
-           for r in events.incident_clusters(df).collect()}
+           for r in events.incident_clusters(df, bucket_ms=bucket_ms).collect()}
     assert got == expected
 
 

@@ -14,10 +14,9 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        d = tempfile.mkdtemp(prefix="gridstage-ckpt-")
-        session.conf.set("spark.checkpoint.dir", d)
-        session.sparkContext.setCheckpointDir(d)
+    if not session.sparkContext.getCheckpointDir():
+        configured = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gridstage-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -71,6 +71,23 @@ SELECT id_evento, count(*) AS captures, sum(total_frames_faltantes) AS missing_f
        count(CASE WHEN soc_final < soc_inicial THEN 1 END) AS soc_drops
 FROM evento_sp WHERE id_evento IS NOT NULL GROUP BY id_evento"""
 
+CAPTURE_RATE_BY_VOLTAGE_SQL = """
+WITH per_event AS (
+  SELECT id_evento, count(*) AS captures, sum(taxa) AS taxa_sum, count(taxa) AS taxa_n,
+         sum(total_frames_faltantes) AS frames_missing
+  FROM evento_sp GROUP BY id_evento),
+ev AS (
+  SELECT id_evento, min(id_terminal) AS id_terminal FROM evento
+  WHERE id_evento IS NOT NULL AND id_terminal IS NOT NULL GROUP BY id_evento),
+tv AS (
+  SELECT id_terminal, min(tensao_base) AS tensao_base FROM terminal
+  WHERE id_terminal IS NOT NULL AND tensao_base IS NOT NULL GROUP BY id_terminal)
+SELECT tv.tensao_base, sum(p.captures) AS captures, count(p.id_evento) AS events,
+       count(DISTINCT ev.id_terminal) AS terminals,
+       sum(p.taxa_sum) / NULLIF(sum(p.taxa_n), 0) AS avg_taxa, sum(p.frames_missing) AS frames_missing
+FROM per_event p LEFT JOIN ev ON p.id_evento = ev.id_evento LEFT JOIN tv ON ev.id_terminal = tv.id_terminal
+GROUP BY tv.tensao_base"""
+
 BUSIEST_TERMINALS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY events DESC, id_terminal) AS INTEGER) AS rank, id_terminal, events FROM (
   SELECT id_terminal, count(DISTINCT id_evento) AS events FROM evento

@@ -116,6 +116,33 @@ def capture_quality_summary(evento_sp: DataFrame) -> DataFrame:
                  F.count(F.when(drop, 1)).alias("soc_drops")))
 
 
+def capture_rate_by_voltage(tables: dict[str, DataFrame]) -> DataFrame:
+    """Synchrophasor capture quality per base voltage: (tensao_base, captures, events,
+    terminals, avg_taxa, frames_missing).
+
+    Captures are summed per event first, so the capture table is aggregated map-side
+    and only one row per event meets the joins. An event id stored several times
+    counts on its lowest terminal id, a terminal id stored several times at its lowest
+    voltage; captures without a known event, terminal or voltage form the NULL group.
+    """
+    per_event = (tables["evento_sp"].groupBy("id_evento")
+                 .agg(F.count(F.lit(1)).alias("captures"),
+                      F.sum(F.col("taxa").cast("long")).alias("_taxa_sum"),
+                      F.count("taxa").alias("_taxa_n"),
+                      F.sum(F.col("total_frames_faltantes").cast("long")).alias("frames_missing")))
+    event_terminal = (tables["evento"].where(F.col("id_evento").isNotNull() & F.col("id_terminal").isNotNull())
+                      .groupBy("id_evento").agg(F.min("id_terminal").alias("id_terminal")))
+    terminal_voltage = (tables["terminal"].where(F.col("id_terminal").isNotNull() & F.col("tensao_base").isNotNull())
+                        .groupBy("id_terminal").agg(F.min("tensao_base").alias("tensao_base")))
+    joined = left_join_non_null(left_join_non_null(per_event, event_terminal, "id_evento"),
+                                terminal_voltage, "id_terminal")
+    return (joined.groupBy("tensao_base")
+            .agg(F.sum("captures").alias("captures"), F.count("id_evento").alias("events"),
+                 F.countDistinct("id_terminal").alias("terminals"),
+                 F.try_divide(F.sum("_taxa_sum").cast("double"), F.sum("_taxa_n")).alias("avg_taxa"),
+                 F.sum("frames_missing").alias("frames_missing")))
+
+
 def busiest_terminals(evento: DataFrame, k: int = 20) -> DataFrame:
     """Top-k terminals by distinct events; the per-terminal count is a partial
     aggregation, so hot terminals collapse before the shuffle."""
@@ -223,6 +250,10 @@ def capture_quality_summary_of(spark, root):
     return capture_quality_summary(Warehouse(spark, root).table("evento_sp"))
 
 
+def capture_rate_by_voltage_of(spark, root):
+    return capture_rate_by_voltage(Warehouse(spark, root).tables())
+
+
 def busiest_terminals_of(spark, root, k: int = 20):
     return busiest_terminals(Warehouse(spark, root).table("evento"), k)
 

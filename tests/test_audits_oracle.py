@@ -18,6 +18,7 @@ CASES = [
     (reports.audit_duplicate_points_of, q.AUDIT_DUPLICATE_POINTS_SQL),
     (reports.audit_duplicate_terminals_of, q.AUDIT_DUPLICATE_TERMINALS_SQL),
     (reports.capture_quality_summary_of, q.CAPTURE_QUALITY_SUMMARY_SQL),
+    (reports.capture_rate_by_voltage_of, q.CAPTURE_RATE_BY_VOLTAGE_SQL),
     (reports.busiest_terminals_of, q.BUSIEST_TERMINALS_SQL),
     (reports.voltage_level_profile_of, q.VOLTAGE_LEVEL_PROFILE_SQL),
     (reports.validation_status_counts_of, q.VALIDATION_STATUS_COUNTS_SQL),

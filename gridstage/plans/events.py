@@ -206,6 +206,37 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+def event_rate_anomalies(events: DataFrame, window_days: int = 28, min_days: int = 7,
+                         factor: float = 3.0) -> DataFrame:
+    """Agent days whose observation count departs from the agent's own median over the
+    previous ``window_days`` calendar days by more than ``factor`` either way, a sign
+    of a delivery gap or a flood: (agente, event_date, events, trailing_median,
+    history_days, ratio). Only days with observations count as history, and a day
+    needs ``min_days`` of them.
+
+    The window runs over daily counts, one row per agent and day, so an agent holding
+    a third of all rows still has at most one row per calendar day in its partition.
+    """
+    daily = (daily_event_counts(events).where(F.col("event_date").isNotNull())
+             .withColumn("_day", F.unix_date("event_date")))
+    trailing = Window.partitionBy("agente").orderBy("_day").rangeBetween(-window_days, -1)
+    # The frame holds at most window_days counts (one per day), so its sorted values
+    # are a small array and the median is read from its middle.
+    history = F.sort_array(F.collect_list("events").over(trailing))
+    n = F.size("_history")
+    middle = (F.try_element_at("_history", (n / 2 + 0.5).cast("int")).cast("double")
+              + F.try_element_at("_history", (n / 2 + 1).cast("int")).cast("double")) / 2
+    odd_middle = F.try_element_at("_history", ((n + 1) / 2).cast("int")).cast("double")
+    scored = (daily.select("agente", "event_date", "events", history.alias("_history"))
+              .select("agente", "event_date", "events",
+                      F.when(n % 2 == 1, odd_middle).otherwise(middle).alias("trailing_median"),
+                      n.cast("long").alias("history_days")))
+    ratio = F.col("events") / F.col("trailing_median")
+    return (scored.where((F.col("history_days") >= min_days) & (F.col("trailing_median") > 0))
+            .withColumn("ratio", ratio)
+            .where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor)))
+
+
 def approx_distinct_instants(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct (date, clock) texts per agent."""
     rows = data_rows(events)
@@ -320,6 +351,10 @@ def daily_event_counts_of(spark, root):
     return daily_event_counts(_events(spark, root))
 
 
+def event_rate_anomalies_of(spark, root):
+    return event_rate_anomalies(_events(spark, root))
+
+
 def approx_distinct_instants_of(spark, root):
     return approx_distinct_instants(_events(spark, root))
 

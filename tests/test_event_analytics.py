@@ -233,3 +233,27 @@ def test_link_availability(case):
             expected[(r["agente"], "link_oscilo", kind(r["link_oscilo"]))] += 1
     got = {(r.agente, r.link_column, r.link_kind): r.rows for r in events.link_availability_by_agent(df).collect()}
     assert got == dict(expected)
+
+
+@pytest.mark.parametrize("window_days,min_days,factor", [(28, 7, 3.0), (10, 2, 1.5), (3, 1, 1.1)])
+def test_event_rate_anomalies(case, window_days, min_days, factor):
+    import statistics
+    df, rows = case
+    daily = Counter((r["agente"], r["event_date"]) for r in brute.observations(rows)
+                    if r["event_date"] is not None)
+    expected = {}
+    for (agent, day), n in daily.items():
+        history = [m for (a, d), m in daily.items()
+                   if a == agent and day - dt.timedelta(days=window_days) <= d < day]
+        if len(history) < min_days:
+            continue
+        median = statistics.median(history)
+        if median > 0 and (n / median > factor or n / median < 1 / factor):
+            expected[(agent, day)] = (n, median, len(history))
+    got = {(r.agente, r.event_date): (r.events, r.trailing_median, r.history_days, r.ratio)
+           for r in events.event_rate_anomalies(df, window_days, min_days, factor).collect()}
+    assert set(got) == set(expected)
+    for key, (n, median, days) in expected.items():
+        g = got[key]
+        assert g[0] == n and abs(g[1] - median) < 1e-9 and g[2] == days
+        assert abs(g[3] - n / median) < 1e-9

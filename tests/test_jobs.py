@@ -156,3 +156,14 @@ def test_month_partitions_replace_only_present_months(spark, staged, tmp_path):
     assert stored[target] == typed_event_log(subset).count()
     for m in months[1:]:
         assert stored[m] == written[m]
+
+
+def test_reports_read_a_loaded_warehouse(spark, sf_small, staged, tmp_path):
+    from gridstage.plans import reports
+    metadata, events = staged
+    wh = copy_of(spark, sf_small, tmp_path / "wh")
+    jobs.load_all(spark, wh, metadata, events, "load-1")
+    tables = wh.tables()
+    view = reports.event_detail_view(tables)
+    assert view.count() == tables["evento"].distinct().count()
+    assert view.where(F.col("id_evento") > 0).count() > 0

@@ -26,16 +26,16 @@ FIRST_DEPTH = 16
 def threshold_search(matrix: np.ndarray, lists: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and scores that hold the k best and all ties with the k-th. ``lists`` has, per
     dimension, the rows in ascending order."""
-    used = np.flatnonzero(query)
-    if not len(used):
-        return np.arange(len(matrix)), np.zeros(len(matrix), matrix.dtype)
-    sorted_rows = np.where(query[used] > 0, lists[::-1, used], lists[:, used])
+    up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
     seen = np.zeros(len(matrix), dtype=bool)
     rows, scores = [], []
     kth, start, depth = None, 0, FIRST_DEPTH
-    while start < len(matrix):
+    while not seen.all():
+        read = np.concatenate([lists[::-1][start:depth, up].ravel(), lists[start:depth, down].ravel()])
+        if not len(read):  # a query of zeros has no lists
+            read = np.arange(len(matrix))
         new = np.zeros(len(matrix), dtype=bool)
-        new[sorted_rows[start:depth].ravel()] = True
+        new[read] = True
         new = np.flatnonzero(new & ~seen)
         seen[new] = True
         rows.append(new)
@@ -44,7 +44,8 @@ def threshold_search(matrix: np.ndarray, lists: np.ndarray, query: np.ndarray, k
         reached = np.concatenate(scores)
         if len(reached) >= k:
             kth = np.partition(reached, -k)[-k]
-            if matrix[sorted_rows[start - 1], used] @ query[used] < kth:
+            bound = matrix[lists[-start, up], up] @ query[up] + matrix[lists[start - 1, down], down] @ query[down]
+            if bound < kth:
                 break
     rows, scores = np.concatenate(rows), np.concatenate(scores)
     best = slice(None) if kth is None else scores >= kth
@@ -63,8 +64,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOC
     def search(block: pd.DataFrame, asked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         matrix = np.stack(block["vector"])
         largest = [max(1, abs(int(m.min())), abs(int(m.max()))) for m in (matrix, asked)] if matrix.shape[1] else [1, 1]
-        # Doubles are exact up to 2**53 and multiply faster.
-        kind = np.float64 if largest[0] * largest[1] * matrix.shape[1] < 2**53 else np.int64
+        # Floating point is exact up to 2**24 or 2**53 and multiplies faster.
+        bound = largest[0] * largest[1] * matrix.shape[1]
+        kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64
         matrix, asked = matrix.astype(kind), asked.astype(kind)
         lists = np.argsort(matrix, axis=0, kind="stable")
         for q, query in enumerate(asked):

@@ -32,6 +32,8 @@ ANCHOR = 32
 # Bytes hashed at a time, and excerpts ordered together.
 STRETCH = 1 << 20
 EXCERPTS = 16_384
+# Digests of excerpts that a task remembers at a time.
+REMEMBERED = 200_000
 TEXT = ["text_key", "text_check"]
 
 
@@ -119,36 +121,58 @@ def repeated_starts(excerpts: np.ndarray, group: np.ndarray, length: int) -> np.
 
 
 def _excerpts(texts: DataFrame, shared: DataFrame, before: int, after: int) -> DataFrame:
-    """The bytes around every shared anchor (text_key, text_check, at, anchor, times)."""
-    marks = shared.groupBy(*TEXT).agg(F.collect_list(F.struct("at", "anchor", "times")).alias("marks"))
-    columns = [*TEXT, "at", "anchor", "times", "excerpt"]
+    """The bytes around every shared anchor (text_key, text_check, at, anchor, texts).
+
+    Equal excerpts of one task, as from copies or from a word repeated over and over, are
+    cut once. The others are sure to repeat: they have no bytes, only their ``size``.
+    """
+    marks = shared.groupBy(*TEXT).agg(F.collect_list(F.struct("at", "anchor", "texts")).alias("marks"))
+    columns = [*TEXT, "at", "anchor", "texts", "size", "excerpt"]
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, rows = None, []
+        last, rows, first = None, [], {}
         for batch in batches:
-            for key, check, data, at, anchor, times in batch.itertuples(index=False):
+            for key, check, data, at, anchor, texts in batch.itertuples(index=False):
                 if (key, check) == last:
                     continue  # copies of a text follow each other
                 last = key, check
-                for a, name, n in zip(at.tolist(), anchor.tolist(), times.tolist()):
-                    rows.append((key, check, a, name, n, data[max(0, a - before) : a + after]))
-                    if len(rows) == 4096:
+                for a, name, n in zip(at.tolist(), anchor.tolist(), texts.tolist()):
+                    excerpt = data[max(0, a - before) : a + after]
+                    place = key, check, a, name, n, len(excerpt)
+                    digest = xxhash.xxh3_128_digest(excerpt), min(a, before)
+                    if digest not in first:
+                        first[digest] = place
+                        rows.append((*place, excerpt))
+                    else:
+                        rows.append((*place, None))
+                        if earlier := first[digest]:
+                            rows.append((*earlier, None))
+                            first[digest] = None
+                    if len(rows) >= 4096:
                         yield pd.DataFrame(rows, columns=columns)
                         rows = []
+                if len(first) > REMEMBERED:
+                    first = {}
         if rows:
             yield pd.DataFrame(rows, columns=columns)
 
     return (
-        texts.join(marks, TEXT).select(*TEXT, "data", "marks.at", "marks.anchor", "marks.times")
-        .mapInPandas(cut, "text_key long, text_check int, at int, anchor long, times long, excerpt binary")
+        texts.join(marks, TEXT).select(*TEXT, "data", "marks.at", "marks.anchor", "marks.texts")
+        .mapInPandas(cut, "text_key long, text_check int, at int, anchor long, texts long, size int, excerpt binary")
     )
 
 
 def _compare(rows: pd.DataFrame, before: int, length: int, group_rows: int) -> pd.DataFrame:
-    """Repeated ranges of the excerpts of some anchors. An anchor with more than
-    ``group_rows`` excerpts is compared in parts; for these the digests of its strings are
+    """Repeated ranges of the excerpts of some anchors. An anchor in more than
+    ``group_rows`` texts is compared in parts; for these the digests of its strings are
     returned too, so that copies in different parts can meet."""
-    rows = rows.drop_duplicates([*TEXT, "at"]).sort_values(["anchor", *TEXT, "at"])
+    sure = rows[rows["excerpt"].isna() & (rows["size"] >= length)]
+    start = np.maximum(sure["at"] - before, 0)
+    none = lambda n: pd.array([None] * n, dtype="Int64")
+    sure = sure[TEXT].assign(start=start, end=start + sure["size"], digest=none(len(sure)))
+    rows = rows[rows["excerpt"].notna()].drop_duplicates([*TEXT, "at"]).sort_values(["anchor", *TEXT, "at"])
+    if rows.empty:
+        return sure
     at, anchor = rows["at"].to_numpy(), rows["anchor"].to_numpy()
     group = np.cumsum(np.append(0, anchor[1:] != anchor[:-1]))
     symbols = np.full((len(rows), before + length), -1, dtype=np.int16)
@@ -162,8 +186,8 @@ def _compare(rows: pd.DataFrame, before: int, length: int, group_rows: int) -> p
 
     edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, first = np.nonzero(edges == 1)
-    found = [ranges(row, first, np.nonzero(edges == -1)[1] - 1, digest=pd.array([None] * len(row), dtype="Int64"))]
-    in_parts = rows["times"].to_numpy() > group_rows
+    found = [sure, ranges(row, first, np.nonzero(edges == -1)[1] - 1, digest=none(len(row)))]
+    in_parts = rows["texts"].to_numpy() > group_rows
     if in_parts.any():
         full = (symbols[:, : before + 1] >= 0) & (symbols[:, length - 1 :] >= 0)
         row, first = np.nonzero(full & in_parts[:, None])
@@ -178,14 +202,20 @@ def find_repeats(texts: DataFrame, length: int, group_rows: int = EXCERPTS) -> D
     """(text_key, text_check, spans): the byte ranges of each text (text_key, text_check,
     data) covered by strings of ``length`` bytes that occur elsewhere too."""
     known = saved(find_anchors(texts, length).groupBy(*TEXT, "at", "anchor").agg((F.count("*") > 1).alias("copied")))
-    times = known.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    shared = known.join(times, "anchor").select(*TEXT, "at", "anchor", "times")
-    part = F.pmod(F.xxhash64(*TEXT, "at"), F.ceil(F.col("times") / group_rows))
-    groups = max(1, -(-(times.agg(F.sum("times")).first()[0] or 0) // group_rows))
+    times = saved(
+        known.groupBy("anchor", *TEXT).agg(F.count("*").alias("times"))
+        .groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("texts")).where("times > 1")
+    )
+    shared = known.join(times, "anchor").select(*TEXT, "at", "anchor", "texts")
+    # Excerpts sure to repeat need no company and are dealt out evenly.
+    place = F.xxhash64(*TEXT, "at")
+    part = F.pmod(place, F.ceil(F.col("texts") / group_rows))
+    groups = max(1, -(-2 * (times.agg(F.sum("times")).first()[0] or 0) // group_rows))
+    bucket = F.pmod(F.when(F.col("excerpt").isNull(), place).otherwise(F.xxhash64("anchor", part)), F.lit(groups))
     before = length - ANCHOR
     found = saved(
         _excerpts(texts, shared, before, length)
-        .groupBy(F.pmod(F.xxhash64("anchor", part), F.lit(groups)).alias("bucket"))
+        .groupBy(bucket.alias("bucket"))
         .applyInPandas(
             lambda rows: _compare(rows, before, length, group_rows),
             "text_key long, text_check int, start int, end int, digest long",

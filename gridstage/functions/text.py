@@ -56,15 +56,15 @@ def clean_decimal(c: Column | str) -> Column:
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
 
 
-def clean_scaled_digits(c: Column | str, divisor: int = 1000) -> Column:
+def clean_scaled_digits(c: Column | str, places: int = 3) -> Column:
     """Voltage text as kilovolts: every digit in order, read as one integer, / 1000.
 
     '500.000' and '500000 V' -> 500.0, '500 kV' -> 0.5; NULL when there is no digit.
-    Decimal arithmetic keeps the quotient exact before the final rounding to double.
+    The decimal point is moved in the text, so any number of digits is read and rounded
+    once.
     """
     digits = F.regexp_replace(_col(c), r"[^0-9]", "")
-    value = digits.try_cast("decimal(38,0)") / F.lit(divisor).cast("decimal(38,0)")
-    return F.when(digits != F.lit(""), value.cast("double"))
+    return F.when(digits != F.lit(""), F.concat(digits, F.lit(f"e-{places}")).cast("double"))
 
 
 def clean_optional_int(c: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Joins to lookup tables whose size is checked before they are broadcast.
 
-A lookup side is broadcast only when its row count is below a limit. Above it, the
+A lookup side is broadcast only when its rows and bytes are below a limit. Above it, the
 join is salted: the large side spreads each key over several salt values and the
 lookup side is repeated once per salt, so a key that holds a third of the rows is
 still split across many tasks.
@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # Number of salt values used when a lookup table is too large to broadcast.
 SALTS = 32
 
 
+def fits_broadcast(small: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether a table is small enough for every executor, by rows and bytes of text."""
+    lengths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in small.columns]
+    rows, size = small.agg(F.count(F.lit(1)), F.sum(sum(lengths, F.lit(0)))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -29,7 +37,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``big`` to ``small``, which has at most one row per key of ``on``."""
     on = list(on)
-    if small.count() <= max_broadcast_rows:
+    if fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), on, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
     salted_big = big.withColumn("_gs_salt", salt)

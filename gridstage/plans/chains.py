@@ -55,7 +55,7 @@ def resolve_validation_chains(spark: SparkSession, evento: DataFrame, scratch: S
         "kind")
     done = [state.where(F.col("kind").isNotNull())]
     active = state.where(F.col("kind").isNull())
-    for _ in range(rounds):
+    for k in range(rounds):
         if active.isEmpty():
             break
         known = active
@@ -71,8 +71,9 @@ def resolve_validation_chains(spark: SparkSession, evento: DataFrame, scratch: S
         done.append(ended_now)
         active = stepped.where(F.col("kind").isNull())
         # A finite chain always has an event one round from its end, so a round that
-        # ends no chain leaves only events whose chains loop.
-        if ended_now.isEmpty():
+        # ends no chain leaves only events whose chains loop. Their positions are on a
+        # cycle once the steps taken are as many as the events left.
+        if ended_now.isEmpty() and 2 ** (k + 1) >= active.count():
             break
     finished = done[0]
     for part in done[1:]:

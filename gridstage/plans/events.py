@@ -260,10 +260,11 @@ def severity_regression(events: DataFrame) -> DataFrame:
     y = F.col("tr_ms").cast("double")
     stats = obs.groupBy("agente").agg(
         F.count(F.lit(1)).alias("n"), F.var_pop("angle").alias("_vx"),
+        (F.min("angle") < F.max("angle")).alias("_x_varies"), (F.min(y) < F.max(y)).alias("_y_varies"),
         F.covar_pop("angle", y).alias("_cxy"), F.avg("angle").alias("_mx"), F.avg(y).alias("_my"),
         F.var_pop(y).alias("_vy"))
-    slope = F.when(F.col("_vx") > 0, F.col("_cxy") / F.col("_vx"))
-    r2 = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0),
+    slope = F.when(F.col("_x_varies"), F.col("_cxy") / F.col("_vx"))
+    r2 = F.when(F.col("_x_varies") & F.col("_y_varies"),
                 F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
     return (stats.where(F.col("n") >= 3)
             .select("agente", "n", slope.alias("slope"),

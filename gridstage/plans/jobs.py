@@ -36,8 +36,14 @@ from gridstage.plans.loads import (
 from gridstage.plans.staging import data_rows, distinct_lines
 from gridstage.plans.synthetic import plan_seed
 from gridstage.functions.text import not_blank
-from gridstage.sources.warehouse import Warehouse, conform, path_exists, touch
+from gridstage.plans.reports import validate_metadata_strict
+from gridstage.sources.delimited import (
+    read_file_lines, scan_event_lines, scan_metadata_lines, staged_from_records,
+)
+from gridstage.sources.warehouse import Warehouse, conform, list_names, path_exists, touch
 
+# What the event load reads of a staged row.
+EVENT_LOAD_COLUMNS = ["idx", "agente", "link_oscilo"]
 SUMMARY_SCHEMA = "table_name string, rows_added long, rows_rejected long"
 
 
@@ -171,6 +177,7 @@ def load_all(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame, eve
     rows_rejected) for the seven tables written. Restartable under the same load id;
     a run after a completed one adds nothing and reports rows_added 0."""
     run = LoadRun(warehouse, load_id)
+    warehouse.create_missing()
 
     def plan():
         tables = warehouse.tables()
@@ -210,6 +217,7 @@ def seed_synthetic(spark: SparkSession, warehouse: Warehouse, load_id: str, n: i
     generate events with captures, links and markers, and append states, locations
     and terminals. Returns (table_name, rows_after) for all eight tables."""
     run = LoadRun(warehouse, load_id)
+    warehouse.create_missing()
 
     def emptied() -> dict[str, DataFrame]:
         # The event tables are replaced, so generation and audit see them empty.
@@ -241,34 +249,110 @@ def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: Da
     """Load each delivered event file once by name: (src_file, events_added,
     links_added) for the files loaded by this run."""
     log_path = f"{warehouse.root}/_file_log.parquet"
-    loaded = (spark.read.parquet(log_path).select("src_file") if path_exists(spark, log_path)
-              else spark.createDataFrame([], "src_file string"))
-    fresh = distinct_lines(events).join(loaded.distinct(), "src_file", "left_anti")
-    new_files = fresh.select("src_file").distinct()
-    if new_files.isEmpty():
-        return spark.createDataFrame([], "src_file string, events_added long, links_added long")
-    load_id = file_fingerprint(new_files)
+    open_runs = f"{warehouse.root}/_open_file_runs"
+    warehouse.create_missing()
+
+    def logged() -> DataFrame:
+        return (spark.read.parquet(log_path).select("src_file", "load_id") if path_exists(spark, log_path)
+                else spark.createDataFrame([], "src_file string, load_id string"))
+
+    def load(run: LoadRun, files: DataFrame) -> DataFrame:
+        """Load these files under one load id, then record them."""
+        def plan():
+            fresh = distinct_lines(events, EVENT_LOAD_COLUMNS).join(files, "src_file", "left_semi")
+            ev = plan_event_load(fresh, warehouse.tables())
+            per_file = data_rows(fresh).groupBy("src_file").agg(
+                F.count(F.lit(1)).alias("events_added"),
+                F.count(F.when(not_blank("link_oscilo"), 1)).alias("links_added"))
+            run.keep("report", files.join(per_file, "src_file", "left").select(
+                "src_file", F.coalesce("events_added", F.lit(0)).alias("events_added"),
+                F.coalesce("links_added", F.lit(0)).alias("links_added")))
+            return {k: v.select(*WAREHOUSE_SCHEMAS[k].names) for k, v in ev.new_rows().items()}, []
+
+        run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
+        run.publish(["evento", "evento_og", "evento_cf"])
+        result = spark.read.parquet(f"{run.dir}/report")
+        (result.select("src_file", F.lit(run.load_id).alias("load_id")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(log_path))
+        return result
+
+    # A run names its files before it plans, so that a restart finishes just those, under
+    # the same load id, before it looks at files that arrived since.
+    finished = {r["load_id"] for r in logged().select("load_id").distinct().collect()}
+    reports = []
+    for load_id in list_names(spark, open_runs):
+        if load_id not in finished:
+            run = LoadRun(warehouse, load_id)
+            reports.append(load(run, spark.read.parquet(f"{run.dir}/files")))
+    arrived = events.select("src_file").distinct().join(logged().select("src_file").distinct(), "src_file", "left_anti")
+    if not arrived.isEmpty():
+        run = LoadRun(warehouse, file_fingerprint(arrived))
+        files = run.keep("files", arrived)
+        touch(spark, f"{open_runs}/{run.load_id}")
+        reports.append(load(run, files))
+    empty = spark.createDataFrame([], "src_file string, events_added long, links_added long")
+    return reduce(lambda a, b: a.unionByName(b), reports) if reports else empty
+
+
+def load_metadata(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame, load_id: str,
+                  strict: bool = False, skip_stored: bool = False) -> DataFrame:
+    """Terminal metadata into the four dimension tables: (table_name, rows_added,
+    rows_rejected). Rejected rows are kept in the load's ``quarantine`` folder.
+
+    A ``strict`` load writes nothing if any row has a bad coordinate, name or voltage.
+    With ``skip_stored``, points and terminals whose natural key is stored are not added
+    again, so the same metadata can be loaded repeatedly.
+    """
     run = LoadRun(warehouse, load_id)
-    per_file = data_rows(fresh).groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("events_added"),
-        F.count(F.when(not_blank("link_oscilo"), 1)).alias("links_added"))
-    report = new_files.join(per_file, "src_file", "left").select(
-        "src_file", F.coalesce("events_added", F.lit(0)).alias("events_added"),
-        F.coalesce("links_added", F.lit(0)).alias("links_added"))
+    warehouse.create_missing()
 
     def plan():
-        ev = plan_event_load(fresh, warehouse.tables())
-        new = {k: v.select(*WAREHOUSE_SCHEMAS[k].names) for k, v in ev.new_rows().items()}
-        run.keep("report", report)
-        return new, []
+        tables = warehouse.tables()
+        if strict and not (bad := validate_metadata_strict(metadata, tables)).isEmpty():
+            raise AuditFailed(f"load {load_id} refused: {bad.count()} bad metadata rows")
+        load = plan_metadata_load(metadata, tables, skip_stored=skip_stored)
+        quarantine = run.keep("quarantine", load.quarantine)
+        rejected = {r["table_name"]: r["count"] for r in quarantine.groupBy("table_name").count().collect()}
+        return load.new_rows(), [(name, None, rejected.get(name, 0)) for name in load.new_rows()]
 
     run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
-    run.publish(["evento", "evento_og", "evento_cf"])
-    result = spark.read.parquet(f"{run.dir}/report")
-    # Record the files last: a crash before this point re-runs the same load id.
-    (result.select("src_file", F.lit(load_id).alias("load_id")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(log_path))
-    return result
+    order = [t for t in TABLES if t not in EVENT_TABLES]
+    added = run.publish(order)
+    rejected = {r["table_name"]: r["rows_rejected"] for r in run.summary().collect()}
+    rows = [(n, run.staged.table(n).count() if added else 0, rejected[n]) for n in order]
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+
+
+def load_event_log(spark: SparkSession, warehouse: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
+    """Event logs into evento, evento_og and evento_cf: (table_name, rows_added,
+    rows_dropped). The load's folder keeps the ``dropped`` rows with their reason, and
+    in ``keyed`` the new events with the file and line they come from."""
+    run = LoadRun(warehouse, load_id)
+    warehouse.create_missing()
+
+    def plan():
+        load = plan_event_load(events, warehouse.tables())
+        run.keep("dropped", load.dropped)
+        run.keep("keyed", load.evento)
+        new = {k: v.select(*WAREHOUSE_SCHEMAS[k].names) for k, v in load.new_rows().items()}
+        return new, [(name, None, dropped) for name, _, dropped in event_summary(events, load)]
+
+    run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
+    order = ["evento", "evento_og", "evento_cf"]
+    added = run.publish(order)
+    dropped = {r["table_name"]: r["rows_rejected"] for r in run.summary().collect()}
+    rows = [(n, run.staged.table(n).count() if added else 0, dropped[n]) for n in order]
+    return spark.createDataFrame(rows, "table_name string, rows_added long, rows_dropped long")
+
+
+def load_delivered_files(spark: SparkSession, warehouse: Warehouse, metadata_path: str, events_path: str,
+                         load_id: str) -> DataFrame:
+    """Load a folder of terminal-metadata files and one of event-log files, as ``load_all``
+    does with staged rows. Malformed lines are kept in the load's ``malformed`` folder."""
+    metadata, bad_metadata = scan_metadata_lines(read_file_lines(spark, metadata_path))
+    events, bad_events = scan_event_lines(read_file_lines(spark, events_path))
+    LoadRun(warehouse, load_id).keep("malformed", bad_metadata.unionByName(bad_events))
+    return load_all(spark, warehouse, staged_from_records(metadata), staged_from_records(events), load_id)
 
 
 def reload_metadata_idempotent(spark: SparkSession, metadata: DataFrame,
@@ -291,7 +375,8 @@ def write_typed_events_by_month(spark: SparkSession, events: DataFrame, path: st
     partition), replacing only the months present: (month, rows) written."""
     typed = typed_event_log(events).withColumn("month", F.trunc("event_date", "month"))
     staged = typed.checkpoint(eager=True)
-    (staged.repartition("month").write.mode("overwrite")
+    # Large months are split over several tasks and files.
+    (staged.hint("rebalance", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
     return staged.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 

@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, in order; none if it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (parents included), replacing any earlier one:
     a progress marker whose existence is the whole message."""
@@ -70,8 +76,6 @@ class Warehouse:
         return path_exists(self.spark, self.path(name))
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
         # The declared schema also covers an emptied table, which holds no files.
         return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 
@@ -81,8 +85,6 @@ class Warehouse:
         if without_load is None:
             return self._read(name, WAREHOUSE_SCHEMAS[name])
         schema = WAREHOUSE_SCHEMAS[name]
-        if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
         with_segment = T.StructType(schema.fields + [T.StructField(SEGMENT_COLUMN, T.StringType())])
         df = self.spark.read.schema(with_segment).parquet(self.path(name))
         keep = F.col(SEGMENT_COLUMN).isNull() | (F.col(SEGMENT_COLUMN) != F.lit(without_load))
@@ -117,7 +119,22 @@ class Warehouse:
         from the largest stored id."""
         empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
         (empty.withColumn(SEGMENT_COLUMN, F.lit("empty").cast("string"))
-            .write.mode("overwrite").partitionBy(SEGMENT_COLUMN).parquet(self.path(name)))
+            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy(SEGMENT_COLUMN).parquet(self.path(name)))
+
+    def create_missing(self) -> None:
+        """Create the warehouse tables that don't exist yet, empty. Loads do so first;
+        reading a table that nobody created is an error."""
+        for name in WAREHOUSE_SCHEMAS:
+            if not self.exists(name):
+                self.truncate(name)
+
+    def segment(self, name: str, load_id: str) -> DataFrame:
+        """The rows that one load appended to a table."""
+        schema = WAREHOUSE_SCHEMAS[name]
+        with_segment = T.StructType(schema.fields + [T.StructField(SEGMENT_COLUMN, T.StringType())])
+        rows = self.spark.read.schema(with_segment).parquet(self.path(name))
+        return conform(rows.where(F.col(SEGMENT_COLUMN) == load_id), schema)
 
     def copy_from(self, source: "Warehouse", names: list[str], load_id: str = "initial") -> None:
         """Create segmented tables here from another warehouse's tables."""

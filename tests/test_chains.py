@@ -72,3 +72,11 @@ def test_long_chain(spark):
     got = run(spark, rows)
     assert got[299] == (1, 298, "root")
     assert got == walk(rows)
+
+
+def test_tail_longer_than_every_finite_chain(spark):
+    """1 -> 2 -> ... -> 7 -> 5: no chain ends, and the walk to the cycle takes four steps."""
+    rows = [(i, i + 1) for i in range(1, 7)] + [(7, 5)]
+    evento = spark.createDataFrame(rows, "id_evento long, id_evento_validado long")
+    depth = {r["id_evento"]: r["depth"] for r in resolve_validation_chains(spark, evento).collect()}
+    assert depth == {1: 6, 2: 5, 3: 4, 4: 3, 5: 2, 6: 2, 7: 2}

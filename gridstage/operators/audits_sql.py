@@ -135,3 +135,15 @@ LEFT JOIN (SELECT DISTINCT * FROM terminal) t ON t.id_terminal = e.id_terminal
 LEFT JOIN (SELECT DISTINCT * FROM localizacao) l ON l.id_localizacao = t.id_localizacao
 LEFT JOIN (SELECT DISTINCT * FROM unidade_federativa) u ON u.id_unidade_federativa = l.id_unidade_federativa
 LEFT JOIN (SELECT DISTINCT * FROM area) a ON a.id_area = u.id_area"""
+
+TERMINAL_SILENCE_SQL = """
+WITH latest AS (
+    SELECT e.id_terminal, max(i.inicio_utc) AS last_event
+    FROM evento e JOIN evento_instante i USING (id_evento)
+    GROUP BY e.id_terminal
+)
+SELECT DISTINCT t.id_terminal, t.nm_terminal, t.agente, l.last_event
+FROM terminal t LEFT JOIN latest l USING (id_terminal)
+WHERE l.last_event IS NULL
+   OR l.last_event < (SELECT max(inicio_utc) FROM evento_instante) - INTERVAL 6 MONTH
+"""

@@ -303,3 +303,26 @@ audit_duplicate_terminals_of = _audit(audits.audit_duplicate_terminals)
 
 def audit_all_constraints_of(spark, root):
     return audits.audit_all_constraints(spark, Warehouse(spark, root).tables())
+
+
+def terminal_silence(terminal: DataFrame, evento: DataFrame, instants: DataFrame, months: int = 6) -> DataFrame:
+    """Terminals without an event in the last ``months`` before the latest known start:
+    (id_terminal, nm_terminal, agente, last_event), last_event NULL when none is known."""
+    limit = instants.agg(F.add_months(F.max("inicio_utc"), -months).alias("_day"), F.max("inicio_utc").alias("_end"))
+    clock = F.col("_end") - F.date_trunc("day", "_end")
+    limit = limit.select((F.col("_day").cast("timestamp_ntz") + clock).alias("_limit"))
+    starts = instants.where("inicio_utc is not null").groupBy("id_evento").agg(F.max("inicio_utc").alias("start"))
+    last = (evento.where("id_terminal is not null").select("id_evento", "id_terminal").distinct()
+            .join(starts, "id_evento").groupBy("id_terminal").agg(F.max("start").alias("last_event")))
+    names = terminal.select("id_terminal", "nm_terminal", "agente").distinct()
+    # The limit is a single row.
+    return (names.join(last, "id_terminal", "left").join(F.broadcast(limit))
+            .where(F.col("last_event").isNull() | (F.col("last_event") < F.col("_limit")))
+            .drop("_limit"))
+
+
+def terminal_silence_of(spark, root):
+    wh = Warehouse(spark, root)
+    instants = wh.raw("evento_instante")
+    instants = instants.withColumn("inicio_utc", F.col("inicio_utc").cast("timestamp_ntz"))
+    return terminal_silence(wh.table("terminal"), wh.table("evento"), instants)

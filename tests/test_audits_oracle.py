@@ -19,6 +19,7 @@ CASES = [
     (reports.audit_duplicate_terminals_of, q.AUDIT_DUPLICATE_TERMINALS_SQL),
     (reports.capture_quality_summary_of, q.CAPTURE_QUALITY_SUMMARY_SQL),
     (reports.capture_rate_by_voltage_of, q.CAPTURE_RATE_BY_VOLTAGE_SQL),
+    (reports.terminal_silence_of, q.TERMINAL_SILENCE_SQL),
     (reports.busiest_terminals_of, q.BUSIEST_TERMINALS_SQL),
     (reports.voltage_level_profile_of, q.VOLTAGE_LEVEL_PROFILE_SQL),
     (reports.validation_status_counts_of, q.VALIDATION_STATUS_COUNTS_SQL),
@@ -53,4 +54,3 @@ def test_all_constraints_sums_the_audits(spark, folder):
         sums[("evento", "domain")] = sums.get(("evento", "domain"), 0) + r.rows
     for key, (violations, passed) in report.items():
         assert violations == sums.get(key, 0) and passed == (violations == 0)
-

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from gridstage.llm.characters import mixed
 from gridstage.llm.common import saved, table
+from gridstage.operators.materialize import Scratch
 
 ANCHOR = 32
 # Bytes hashed at a time, and excerpts ordered together.
@@ -201,8 +202,17 @@ def _compare(rows: pd.DataFrame, before: int, length: int, group_rows: int) -> p
 def find_repeats(texts: DataFrame, length: int, group_rows: int = EXCERPTS) -> DataFrame:
     """(text_key, text_check, spans): the byte ranges of each text (text_key, text_check,
     data) covered by strings of ``length`` bytes that occur elsewhere too."""
-    known = saved(find_anchors(texts, length).groupBy(*TEXT, "at", "anchor").agg((F.count("*") > 1).alias("copied")))
-    times = saved(
+    # Anchors are many: written as Parquet they take a third of a checkpoint's space.
+    scratch = Scratch(texts.sparkSession, "passages")
+    try:
+        return _find_repeats(texts, length, group_rows, scratch)
+    finally:
+        scratch.close()
+
+
+def _find_repeats(texts: DataFrame, length: int, group_rows: int, scratch: Scratch) -> DataFrame:
+    known = scratch.write(find_anchors(texts, length).groupBy(*TEXT, "at", "anchor").agg((F.count("*") > 1).alias("copied")))
+    times = scratch.write(
         known.groupBy("anchor", *TEXT).agg(F.count("*").alias("times"))
         .groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("texts")).where("times > 1")
     )
@@ -213,7 +223,7 @@ def find_repeats(texts: DataFrame, length: int, group_rows: int = EXCERPTS) -> D
     groups = max(1, -(-2 * (times.agg(F.sum("times")).first()[0] or 0) // group_rows))
     bucket = F.pmod(F.when(F.col("excerpt").isNull(), place).otherwise(F.xxhash64("anchor", part)), F.lit(groups))
     before = length - ANCHOR
-    found = saved(
+    found = scratch.write(
         _excerpts(texts, shared, before, length)
         .groupBy(bucket.alias("bucket"))
         .applyInPandas(

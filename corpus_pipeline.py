@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstage.llm.common import table
+from gridstage.llm.common import checkpoint_folder, table
 from gridstage.llm.language import in_known_languages
 from gridstage.llm.mixing import mixed_documents
 from gridstage.llm.packing import pack
@@ -55,10 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    work = f"{context.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    work = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{work}/{name}")

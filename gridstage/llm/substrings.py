@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstage.llm.characters import mixed
-from gridstage.llm.common import saved, table
+from gridstage.llm.common import checkpoint_folder, saved, table
 from gridstage.operators.materialize import Scratch
 
 ANCHOR = 32
@@ -203,6 +203,7 @@ def find_repeats(texts: DataFrame, length: int, group_rows: int = EXCERPTS) -> D
     """(text_key, text_check, spans): the byte ranges of each text (text_key, text_check,
     data) covered by strings of ``length`` bytes that occur elsewhere too."""
     # Anchors are many: written as Parquet they take a third of a checkpoint's space.
+    checkpoint_folder(texts.sparkSession)
     scratch = Scratch(texts.sparkSession, "passages")
     try:
         return _find_repeats(texts, length, group_rows, scratch)

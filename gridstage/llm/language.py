@@ -155,7 +155,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield predict(shared.value, list(texts))
 
     rows = documents.select(F.struct("*").alias("document"))
-    return rows.select("document", told(F.col("document.text")).alias("told"))
+    # Declared nondeterministic so that a filter on the result doesn't run the model twice.
+    return rows.select("document", told.asNondeterministic()(F.col("document.text")).alias("told"))
 
 
 def document_languages_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,12 +169,8 @@ def disclosing_terms(
         .where((F.col("contexts") >= min_contexts) & (F.col("both") >= min_contexts))
     )
     together = saved(together.select("entity", "term", "both"))
-    terms = together.select("term").distinct()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    with_term = (
-        lookup_join(documents.select(F.explode(words).alias("term")), terms, ["term"], "inner")
-        .groupBy("term").agg(F.count("*").alias("term_texts"))
-    )
+    with_term = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
     with_entity = (
         lookup_join(beside.select("row_key", "entity"), together.select("entity").distinct(), ["entity"], "inner")
         .groupBy("entity").agg(F.count_distinct("row_key").alias("entity_texts"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Characters looked at together. A longer text is read in stretches of this length.
-STRETCH = 1 << 19
+STRETCH = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 BLANK, LETTER, DIGIT, MARK = range(4)
 

@@ -98,11 +98,10 @@ def learn_languages(labelled: DataFrame, documents: DataFrame, fit_rows: int = F
                 all_words = np.arange(len(t.row))
                 for n in range(NGRAM + 1):
                     owner, hashes = word_ngrams(t, all_words, n) if n else (all_words, t.hash)
-                    counts = pd.Series(1, index=[hashes.view(np.int64), of_text[t.row[owner]]]).groupby(level=[0, 1]).sum()
-                    yield pd.DataFrame({
-                        "n": n, "hash": counts.index.get_level_values(0), "language": counts.index.get_level_values(1),
-                        "times": counts.to_numpy(),
-                    })
+                    language = of_text[t.row[owner]]
+                    for k in np.unique(language):
+                        found, times = np.unique(hashes[language == k], return_counts=True)
+                        yield pd.DataFrame({"n": n, "hash": found.view(np.int64), "language": k, "times": times})
 
     sample = labelled_sample(known, documents, fit_rows)
     of = lambda k: F.sum(F.when(F.col("language") == k, F.col("times")).otherwise(0))

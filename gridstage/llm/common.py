@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 # A word is a run of characters other than blanks and the ASCII control blanks.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Texts handed to a Python worker at a time, unless the session asks for another number than
+# Spark's own. A batch is held in the JVM, in Arrow and in Python at once.
+BATCH_SETTING, SPARK_BATCH, TEXT_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -28,6 +32,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands texts to Python in small batches."""
+    conf = documents.sparkSession.conf
+    if conf.get(BATCH_SETTING) == SPARK_BATCH:
+        conf.set(BATCH_SETTING, TEXT_BATCH)
+    return documents
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and read it back, so
     that a lost executor never restarts the steps before it."""
@@ -49,4 +61,4 @@ def labelled_sample(ids: DataFrame, documents: DataFrame, rows: int) -> DataFram
     """The documents named by at most ``rows`` of ``ids`` (doc_id and any labels), chosen
     by hash. Only the chosen ids are broadcast, so the text is never shuffled."""
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return in_small_batches(documents).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstage.llm.characters import LETTER, Tokens, substring_hash, tokens
-from gridstage.llm.common import labelled_sample, saved, table
+from gridstage.llm.common import in_small_batches, labelled_sample, saved, table
 
 NGRAM = 5
 # Entries of each table. A language may keep the words or n-grams that make up at least
@@ -153,7 +153,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield predict(shared.value, list(texts))
 
-    rows = documents.select(F.struct("*").alias("document"))
+    rows = in_small_batches(documents).select(F.struct("*").alias("document"))
     # Declared nondeterministic so that a filter on the result doesn't run the model twice.
     return rows.select("document", told.asNondeterministic()(F.col("document.text")).alias("told"))
 

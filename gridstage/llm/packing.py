@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstage.llm.common import WORD, table
+from gridstage.llm.common import WORD, in_small_batches, table
 
 LENGTHS = (512, 1024, 2048, 4096)
 # Words packed together: enough that almost every sequence is filled to its end.
@@ -113,7 +113,7 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, batch_words: in
         if rows:
             yield packed(rows, number)[0]
 
-    return documents.select("doc_id", "text").mapInPandas(pack_partition, SCHEMA)
+    return in_small_batches(documents).select("doc_id", "text").mapInPandas(pack_partition, SCHEMA)
 
 
 def packed_sequences_of(spark: SparkSession, folder: str) -> DataFrame:

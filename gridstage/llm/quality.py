@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstage.llm.characters import MARK, mixed, tokens
-from gridstage.llm.common import labelled_sample, saved, table
+from gridstage.llm.common import in_small_batches, labelled_sample, saved, table
 
 BITS = 18
 # Labelled texts that the model is fitted on, at most.
@@ -157,7 +157,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
             line = m.slope * margins(m, list(batch["text"])) + m.offset
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.clip(line, -30, 30)))})
 
-    return documents.select("doc_id", "text").mapInPandas(scored, "doc_id long, score double")
+    return in_small_batches(documents).select("doc_id", "text").mapInPandas(scored, "doc_id long, score double")
 
 
 def quality_scores_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstage.llm.common import saved, table
+from gridstage.llm.common import in_small_batches, saved, table
 from gridstage.llm.components import connected_components
 from gridstage.operators.lookups import lookup_join
 
@@ -58,7 +58,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
                 "fingerprint": np.array([simhash(t, shingle) for t in batch["text"]], dtype=np.int64),
             })
 
-    return documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    return in_small_batches(documents).select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
 
 
 def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:

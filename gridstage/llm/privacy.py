@@ -1,15 +1,16 @@
 """Find and remove personal data: patterns first, then the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. A
-word beside such an entity can disclose it just as well (a name always printed before one
+word that shares its texts can disclose it just as well (a name always printed with one
 phone number). Following information theory, a term t discloses an entity e as far as
 knowing t removes the uncertainty about e:
 
     disclosure = log(p(t, e) / (p(t) * p(e))) / -log(p(e))
 
 with probabilities counted over all texts of the corpus. It is 1 for a term that occurs
-only with the entity and 0 for one that occurs independently of it. Terms above the
-threshold are spans of their own, and the clean text holds a placeholder instead.
+only with the entity and 0 for one that occurs independently of it. Wherever a term above
+the threshold stands in a text with the entity, it is a span of its own, and the clean text
+holds a placeholder instead.
 """
 
 from __future__ import annotations
@@ -35,8 +36,7 @@ PATTERNS = {
 # A text without these characters holds no match of the kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
 
-# Words looked at on each side of an entity, within so many characters, and what a word is.
-CONTEXT = 3
+# Characters on each side of an entity that tell its surroundings apart, and what a word is.
 REACH = 120
 TERM = r"[\p{L}][\p{L}\p{M}'’-]*+"
 BLOCK = 256
@@ -117,92 +117,100 @@ def base_spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), F.transform(accepted, entry)).otherwise(no_spans())
 
 
-def context_terms(text: Column, found: Column) -> Column:
-    """The nearest words on each side of every span, with the entity they stand beside.
-    Words inside a span, and words cut by the edge of the looked-at text, are left out."""
+def surrounded(text: Column, found: Column) -> Column:
+    """Every entity of a text with a hash of its surroundings, equal ones once."""
 
     def beside(span: Column) -> Column:
         left_from = F.greatest(span["start"] - REACH, F.lit(0))
         left = F.substring(text, left_from + 1, span["start"] - left_from)
         right = F.substring(text, span["end"] + 1, F.lit(REACH))
-        before = F.filter(located(left, TERM), lambda t: (left_from == 0) | (t["start"] > 0))
-        after = F.filter(located(right, TERM), lambda t: t["end"] < REACH)
-        moved = lambda offset: lambda t: F.struct(
-            (t["start"] + offset).alias("start"), (t["end"] + offset).alias("end"), F.lower(t["match"]).alias("term")
-        )
-        near = F.concat(
-            F.transform(F.slice(F.reverse(before), 1, CONTEXT), moved(left_from)),
-            F.transform(F.slice(after, 1, CONTEXT), moved(span["end"])),
-        )
-        free = F.filter(near, lambda t: ~F.exists(found, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
         entity = F.when(span["kind"] >= KINDS.index("card"), _digits(span["match"])).otherwise(F.lower(span["match"]))
-        return F.struct(entity.alias("entity"), F.xxhash64(left, right).alias("context"), free.alias("terms"))
+        return F.struct(entity.alias("entity"), F.xxhash64(left, right).alias("context"))
 
-    return F.transform(found, beside)
+    return F.array_distinct(F.transform(found, beside))
 
 
 def find_entities(documents: DataFrame) -> DataFrame:
-    """(document, text, row_key, found): every input row with its pattern spans in order."""
+    """(document, text, text_key, found): every input row with its pattern spans in order."""
     text = F.coalesce(F.col("document.text"), F.lit(""))
     rows = documents.select(F.struct("*").alias("document")).select("document", text.alias("text"))
     spans = F.array_sort(F.concat(*[base_spans(F.col("text"), k) for k in KINDS]))
     found = F.when(F.col("text").rlike("[0-9@]"), spans).otherwise(no_spans())
-    return rows.select("document", "text", F.xxhash64("document.doc_id", "text").alias("row_key"), found.alias("found"))
+    return rows.select("document", "text", F.xxhash64("text").alias("text_key"), found.alias("found"))
 
 
-def disclosing_terms(
-    entities: DataFrame, documents: DataFrame, threshold: float, min_contexts: int
-) -> DataFrame:
-    """Spans of terms that disclose the entity beside them: (row_key, disclosed).
+def disclosing_terms(documents: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
+    """The words of each text that disclose an entity in it: (text_key, terms).
 
-    ``entities`` has row_key and beside (see ``context_terms``). A pair needs
-    ``min_contexts`` different surroundings in as many texts as evidence, so copies of one
-    text or line, in which every word goes with every entity, prove nothing.
+    A pair needs ``min_contexts`` texts with different surroundings of the entity as
+    evidence, so copies of one text, in which every word goes with every entity, prove
+    nothing. A term in more than total * (entity_texts / total) ** threshold texts cannot
+    reach the threshold even if it stands in every text of the entity; such pairs are left
+    out before they are counted.
     """
-    beside = entities.select("row_key", F.explode("beside").alias("b")).select("row_key", "b.*")
-    pairs = beside.select("row_key", "entity", "context", F.explode("terms").alias("t")).select(
-        "row_key", "entity", "context", "t.term", "t.start", "t.end"
+    rows = find_entities(documents.select("text")).where(F.size("found") > 0)
+    rows = rows.select("text_key", "text", "found").withColumn("row", F.monotonically_increasing_id())
+    beside = saved(
+        rows.select("row", "text_key", F.explode(surrounded(F.col("text"), F.col("found"))).alias("b"))
+        .groupBy("row", "text_key", "b.entity")
+        .agg(F.xxhash64(F.array_sort(F.collect_set("b.context"))).alias("context"))
     )
-    together = (
-        pairs.groupBy("entity", "term")
-        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_key").alias("both"))
-        .where((F.col("contexts") >= min_contexts) & (F.col("both") >= min_contexts))
+    total = documents.count()
+    information = F.log(F.lit(total) / F.col("entity_texts"))
+    entities = saved(
+        beside.groupBy("entity").agg(F.count("*").alias("entity_texts"), F.count_distinct("context").alias("contexts"))
+        .where((F.col("contexts") >= min_contexts) & (information > 0))
+        # A little above the bound, as powers are rounded.
+        .select("entity", "entity_texts", (total * F.exp(-threshold * information) * (1 + 1e-9)).alias("most_texts"))
     )
-    together = saved(together.select("entity", "term", "both"))
+    known = lookup_join(beside.select("text_key", "entity", "context"), entities, ["entity"], "inner")
+    held = saved(known.groupBy("text_key").agg(F.collect_set(F.struct(*known.drop("text_key").columns)).alias("entities")))
+    most = entities.agg(F.max("most_texts")).first()[0] or 0.0
+
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    with_term = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
-    with_entity = (
-        lookup_join(beside.select("row_key", "entity"), together.select("entity").distinct(), ["entity"], "inner")
-        .groupBy("entity").agg(F.count_distinct("row_key").alias("entity_texts"))
+    counted = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("term_texts"))
+    counted = saved(counted.where(F.col("term_texts").between(min_contexts, most)))
+    keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
+    within = lookup_join(keyed, held, ["text_key"], "inner").select("text_key", "entities", F.explode(words).alias("term"))
+    pairs = (
+        lookup_join(within, counted, ["term"], "inner")
+        .select("text_key", "term", "term_texts", F.explode("entities").alias("e")).select("text_key", "term", "term_texts", "e.*")
+        .where("term_texts <= most_texts")
     )
-    total = documents.select(F.count("*").alias("total"))
-    information = F.log(F.col("total") / F.col("entity_texts"))
-    gain = F.log(F.col("both") * F.col("total") / (F.col("term_texts") * F.col("entity_texts")))
+    gain = F.log(F.col("both") * total / (F.col("term_texts") * F.col("entity_texts")))
     disclosing = saved(
-        together.join(with_term, "term").join(with_entity, "entity").join(F.broadcast(total))
-        .where((information > 0) & (gain >= threshold * information))
+        pairs.groupBy("entity", "term", "term_texts", "entity_texts")
+        .agg(F.count("*").alias("both"), F.count_distinct("context").alias("contexts"))
+        .where((F.col("contexts") >= min_contexts) & (gain >= threshold * information))
         .select("entity", "term")
     )
-    span = F.struct("start", F.lit(len(KINDS)).alias("kind"), "end", F.col("term").alias("match"))
     return (
-        lookup_join(pairs, disclosing, ["entity", "term"], "inner")
-        .groupBy("row_key").agg(F.array_sort(F.collect_set(span)).alias("disclosed"))
+        lookup_join(pairs.select("text_key", "entity", "term"), disclosing, ["entity", "term"], "inner")
+        .groupBy("text_key").agg(F.collect_set("term").alias("terms"))
     )
 
 
+def term_spans(text: Column, found: Column, terms: Column) -> Column:
+    """Every occurrence of the terms in a text, outside the spans found by pattern."""
+    free = lambda t: ~F.exists(found, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+    hits = F.filter(located(text, TERM), lambda t: F.array_contains(terms, F.lower(t["match"])) & free(t))
+    return F.transform(hits, lambda t: F.struct(
+        t["start"], F.lit(len(KINDS)).alias("kind"), t["end"], F.lower(t["match"]).alias("match")
+    ))
+
+
 def find_private_spans(documents: DataFrame, threshold: float = 0.7, min_contexts: int = 3) -> DataFrame:
-    """Personal data in each text, as (doc_id, row_key, found, disclosed).
+    """Personal data in each text, as (document, text, found, disclosed).
 
-    Both lists hold (start, kind, end, match) in code points, ``found`` those of the
-    patterns and ``disclosed`` the terms that give an entity away (null: none). Null text
-    counts as empty; equal rows get equal spans; an empty table gives no rows.
+    ``document`` is the input row. Both lists hold (start, kind, end, match) in code points,
+    ``found`` those of the patterns and ``disclosed`` the terms that give an entity away.
+    Null text counts as empty; equal texts get equal spans; an empty table gives no rows.
     """
-    entities = saved(
-        find_entities(documents.select("doc_id", "text"))
-        .select("document.doc_id", "row_key", "found", context_terms(F.col("text"), F.col("found")).alias("beside"))
-    )
-    disclosed = saved(disclosing_terms(entities, documents.select("text"), threshold, min_contexts))
-    return lookup_join(entities.drop("beside"), disclosed, ["row_key"], "left")
+    terms = saved(disclosing_terms(documents, threshold, min_contexts))
+    rows = lookup_join(find_entities(documents), terms, ["text_key"], "left")
+    disclosed = F.when(F.col("terms").isNotNull(), term_spans(F.col("text"), F.col("found"), F.col("terms")))
+    return rows.select("document", "text", "found", F.coalesce(disclosed, no_spans()).alias("disclosed"))
 
 
 def _listed(spans: Column) -> Column:
@@ -214,9 +222,9 @@ def private_spans_of(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, digest and list of the personal data found in every document."""
     spans = find_private_spans(table(spark, folder, "documents"))
     count = lambda i: F.size(F.filter("found", lambda s: s["kind"] == i)).cast("long")
-    everything = F.array_sort(F.concat("found", F.coalesce("disclosed", no_spans())))
+    everything = F.array_sort(F.concat("found", "disclosed"))
     return spans.select(
-        "doc_id",
+        "document.doc_id",
         *[count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)],
         F.sha2(_listed(F.col("found")), 256).alias("base_sha256"),
         _listed(everything).alias("spans"),
@@ -240,10 +248,8 @@ def _rewritten(text: Column, spans: Column) -> Column:
 def without_private_data(documents: DataFrame, **options: object) -> DataFrame:
     """The same rows and columns, with placeholders such as <EMAIL> for personal data.
     Texts without any stay as they are, null included."""
-    disclosed = find_private_spans(documents, **options).where("disclosed is not null")
-    disclosed = saved(disclosed.select("row_key", "disclosed").dropDuplicates(["row_key"]))
-    rows = lookup_join(find_entities(documents), disclosed, ["row_key"], "left")
-    spans = F.array_sort(F.concat("found", F.coalesce("disclosed", no_spans())))
+    rows = find_private_spans(documents, **options)
+    spans = F.array_sort(F.concat("found", "disclosed"))
     clean = F.when(F.size(spans) > 0, _rewritten(F.col("text"), spans)).otherwise(F.col("document.text"))
     return rows.select("document", clean.alias("clean")).select(
         *[F.col("clean").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns]

@@ -151,6 +151,19 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert clean[103] == rows[9][1]
 
 
+def test_disclosing_terms_are_removed_wherever_they_stand(spark):
+    """An invented name far from its invented number, and once more in a later sentence."""
+    filler = "the case of call number now and then was seen there by all"
+    rows = [(i, f"{i} Zebulon, {filler} +1 (234) 555-1234 of {i}. {filler * 9}. Ask zebulon {i}") for i in range(6)]
+    rows += [(100 + i, f"{filler * 9} ask {i}") for i in range(60)]
+    rows += [(200 + i, f"{filler} Copied +1 (234) 555-9876") for i in range(6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in privacy.without_private_data(frame).collect()}
+    assert clean[3] == f"3 <TERM>, {filler} <PHONE> of 3. {filler * 9}. Ask <TERM> 3"
+    assert clean[203] == f"{filler} Copied <PHONE>"
+    assert clean[103] == rows[9][1]
+
+
 def test_private_data_odd_rows(spark, odd_rows):
     clean = privacy.without_private_data(odd_rows)
     assert clean.columns == odd_rows.columns

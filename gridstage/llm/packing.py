@@ -1,8 +1,8 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Longest pieces first, each piece goes into the open sequence it fills best. If none has
-room, a new one is opened in the permitted length that costs least per word it can expect
-to hold, judged by what is still to be packed. At the end every sequence is downsized to
+room, a new one is opened in the permitted length that costs least per word it would hold
+when filled from the pieces still to be packed. At the end every sequence is downsized to
 the shortest permitted length that holds its contents, so the lengths are chosen jointly
 by what they cost rather than fixed in advance.
 
@@ -13,8 +13,8 @@ is shuffled, and a lost task repeats only its own part.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, insort
-from collections import defaultdict
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
@@ -35,6 +35,19 @@ def sequence_cost(capacity: int) -> float:
     return capacity + capacity * capacity / ATTENTION
 
 
+def words_held(capacity: int, first: int, distinct: Sequence[int], left: Counter[int]) -> int:
+    """Words in a new sequence that starts with a piece of ``first`` words and then takes
+    the longest pieces that fit. ``distinct`` holds the sizes in order, ``left`` how many of
+    each are still to be packed."""
+    held = first
+    at = bisect_right(distinct, capacity - held)
+    while at and distinct[at - 1]:
+        size = distinct[at - 1]
+        held += size * min(left[size], (capacity - held) // size)
+        at = min(at - 1, bisect_right(distinct, capacity - held))
+    return held
+
+
 def best_fit(sizes: Sequence[int], lengths: Sequence[int]) -> list[tuple[int, int]]:
     """(bin, position) of each item; no size may exceed the largest length."""
     lengths = sorted(lengths)
@@ -42,22 +55,29 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int]) -> list[tuple[int, in
     used: list[int] = []
     room: list[int] = []  # the free spaces that some open bin has, in order
     with_room: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    remaining = sum(sizes)
+    left_over = Counter(sizes)
+    distinct = sorted(left_over)
+
+    def cost_per_word(capacity: int, first: int) -> float:
+        held = words_held(capacity, first, distinct, left_over)
+        return sequence_cost(lengths[bisect_left(lengths, held)]) / max(1, held)
+
     for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[item]
+        left_over[size] -= 1
+        if not left_over[size]:
+            distinct.pop()
         if (at := bisect_left(room, size)) < len(room):
             space = room[at]
             number, capacity = with_room[space].pop()
             if not with_room[space]:
                 room.pop(at)
         else:
-            expected = lambda c: sequence_cost(c) / max(1, min(c, remaining))
-            capacity = min((c for c in lengths if c >= size), key=expected)
+            capacity = min((c for c in lengths if c >= size), key=lambda c: cost_per_word(c, size))
             number = len(used)
             used.append(0)
         placed[item] = (number, used[number])
         used[number] += size
-        remaining -= size
         left = capacity - used[number]
         if not with_room[left]:
             insort(room, left)

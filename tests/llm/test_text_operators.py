@@ -256,3 +256,10 @@ def test_packing_fills_sequences(spark, sf_small):
     rows = packing.packed_sequences_of(spark, sf_small).groupBy("sequence_id", "capacity").agg(F.sum("words").alias("n"))
     places, words = rows.agg(F.sum("capacity"), F.sum("n")).first()
     assert words / places > 0.9
+
+
+def test_packing_combines_texts_of_middling_size(spark):
+    """300 words leave much of the shortest sequence empty, but 13 such texts fill the longest."""
+    frame = spark.range(130).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 300).alias("text")).coalesce(1)
+    rows = packing.pack(frame).groupBy("sequence_id", "capacity").agg(F.sum("words").alias("n")).collect()
+    assert sorted((r["capacity"], r["n"]) for r in rows) == [(4096, 3900)] * 10

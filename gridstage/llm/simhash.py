@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstage.llm.common import in_small_batches, saved, table
+from gridstage.llm.common import in_small_batches, saved, stored, table
 from gridstage.llm.components import connected_components
 from gridstage.operators.lookups import lookup_join
 
@@ -49,16 +49,16 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fingerprint) of every row."""
+    """The rows with a fingerprint in place of their text; all other columns are numbers."""
+    keys = [c for c in documents.columns if c != "text"]
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "fingerprint": np.array([simhash(t, shingle) for t in batch["text"]], dtype=np.int64),
-            })
+            prints = np.array([simhash(t, shingle) for t in batch["text"]], dtype=np.int64)
+            yield batch[keys].assign(fingerprint=prints)
 
-    return in_small_batches(documents).select("doc_id", "text").mapInPandas(hashed, "doc_id long, fingerprint long")
+    schema = ", ".join(f"{c} long" for c in [*keys, "fingerprint"])
+    return in_small_batches(documents).mapInPandas(hashed, schema)
 
 
 def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -78,6 +78,13 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return probes.join(found, same & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Add the root of its group to every row of ``prints``, one row per fingerprint."""
+    roots = connected_components(near_fingerprints(prints.select("fingerprint"), max_bits))
+    found = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return found.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row.
 
@@ -86,15 +93,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -
     have fingerprint zero; texts shorter than a shingle are one shingle. Repeated rows
     repeat in the result; a null doc_id never names a component unless it is alone in it.
     """
-    prints = saved(fingerprints(documents, shingle))
+    prints = saved(fingerprints(documents.select("doc_id", "text"), shingle))
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    roots = connected_components(near_fingerprints(smallest.select("fingerprint"), max_bits))
-    rooted = saved(
-        smallest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    )
-    names = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = rooted.join(names, "root").select("fingerprint", "component_id")
+    members = saved(rooted(smallest, max_bits))
+    names = members.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    groups = members.join(names, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -106,7 +109,11 @@ def near_duplicates_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows that name their group of near-duplicates; rows without a doc_id stay."""
-    groups = near_duplicates(documents, shingle, max_bits)
-    dropped = saved(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return lookup_join(documents, dropped, ["doc_id"], "left_anti").select(*documents.columns)
+    """One row of each group of near-duplicates: the one with the smallest doc_id, or any if
+    none has one. Of rows that share that doc_id one stays, too."""
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    prints = saved(fingerprints(rows.select("row", "document.doc_id", "document.text"), shingle))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = saved(prints.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    kept = saved(rooted(first, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row"))
+    return lookup_join(rows, kept, ["row"], "inner").select(*[F.col("document")[c].alias(c) for c in documents.columns])

@@ -224,6 +224,14 @@ def test_near_duplicates_odd_rows(spark, odd_rows):
     assert simhash.near_duplicates(odd_rows.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, copies without an id, and an id that occurs with two texts."""
+    a, b, c, d = ("first text of all", "quite another one here", "nobody named this text", "the last words said")
+    rows = [(3, b), (5, a), (5, b), (None, c), (None, c), (None, c), (7, d), (7, d), (None, d)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, b), (5, a), (None, c), (7, d)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 400), (400, 500), (7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than blanks and the ASCII control blanks.
@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Spark's own. A batch is held in the JVM, in Arrow and in Python at once.
 BATCH_SETTING, SPARK_BATCH, TEXT_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
+# Parts in which the rows of one label are ranked.
+PARTS = 64
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -65,8 +68,23 @@ def uniform(*columns: Column) -> Column:
     return (bits.cast("double") + 0.5) / F.lit(float(2**52))
 
 
-def labelled_sample(ids: DataFrame, documents: DataFrame, rows: int) -> DataFrame:
-    """The documents named by at most ``rows`` of ``ids`` (doc_id and any labels), chosen
-    by hash. Only the chosen ids are broadcast, so the text is never shuffled."""
-    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def shared_out(ids: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most ``rows`` of ``ids`` (doc_id and a label), chosen by hash: an equal share for
+    every label, so that rare ones are not crowded out, and what they leave for the others."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    share = max(1, rows // max(1, ids.select(label).distinct().count()))
+    # The first of each part hold the first of all, and no task ranks a whole label.
+    shares = ids.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)))
+    for keys in ([label, "part"], [label]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        shares = shares.withColumn("place", place).where(F.col("place") <= share).drop("place")
+    first = ids.orderBy(*order).limit(rows).withColumn("extra", F.lit(1))
+    both = shares.drop("part").withColumn("extra", F.lit(0)).unionByName(first)
+    return both.groupBy("doc_id", label).agg(F.min("extra").alias("extra")).orderBy("extra", *order).limit(rows).drop("extra")
+
+
+def labelled_sample(ids: DataFrame, documents: DataFrame, label: str, rows: int) -> DataFrame:
+    """The documents named by at most ``rows`` of ``ids`` (see ``shared_out``). Only the
+    chosen ids are broadcast, so the text is never shuffled."""
+    chosen = shared_out(ids, label, rows)
     return in_small_batches(documents).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -103,7 +103,7 @@ def learn_languages(labelled: DataFrame, documents: DataFrame, fit_rows: int = F
                         found, times = np.unique(hashes[language == k], return_counts=True)
                         yield pd.DataFrame({"n": n, "hash": found.view(np.int64), "language": k, "times": times})
 
-    sample = labelled_sample(known, documents, fit_rows)
+    sample = labelled_sample(known, documents, "lang", fit_rows)
     of = lambda k: F.sum(F.when(F.col("language") == k, F.col("times")).otherwise(0))
     columns = [f"l{k}" for k in range(len(languages))]
     counts = saved(

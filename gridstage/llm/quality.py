@@ -134,7 +134,7 @@ def learn_quality(labelled: DataFrame, documents: DataFrame, fit_rows: int = FIT
         yield pd.DataFrame(arrays | {k: [getattr(model, k)] for k in ("bias", "slope", "offset")})
 
     known = labelled.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-    sample = labelled_sample(known, documents, fit_rows)
+    sample = labelled_sample(known, documents, "quality", fit_rows)
     row = saved(
         sample.mapInPandas(counted, schema).coalesce(1)
         .mapInPandas(fitted, "weights binary, squares binary, bias double, slope double, offset double")

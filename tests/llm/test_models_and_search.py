@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridstage.llm import chat, language, neighbours, quality, topk
+from gridstage.llm.common import shared_out
 
 
 @pytest.fixture(scope="module")
@@ -124,3 +125,11 @@ def test_pipeline_stages(spark, sf_small):
     packed = corpus_pipeline.run(spark, sf_small)
     assert packed.agg(F.sum("words")).first()[0] > 0
     assert packed.where("words > capacity").count() == 0
+
+
+def test_rare_labels_keep_their_share_of_a_sample(spark):
+    ids = spark.range(5_000).select(F.col("id").alias("doc_id"), F.expr("CASE WHEN id < 5 THEN 'a' WHEN id < 100 THEN 'b' ELSE 'c' END AS lang"))
+    taken = shared_out(ids, "lang", 90).groupBy("lang").count().collect()
+    got = dict(map(tuple, taken))
+    assert got["a"] == 5 and got["b"] >= 30 and got["c"] >= 30 and sum(got.values()) == 90
+    assert shared_out(ids, "lang", 9_000).count() == 5_000

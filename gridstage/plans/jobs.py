@@ -36,7 +36,7 @@ from gridstage.plans.loads import (
 from gridstage.plans.staging import data_rows, distinct_lines
 from gridstage.plans.synthetic import plan_seed
 from gridstage.functions.text import not_blank
-from gridstage.plans.reports import validate_metadata_strict
+from gridstage.plans.reports import metadata_row_outcomes, validate_metadata_strict
 from gridstage.sources.delimited import (
     read_file_lines, scan_event_lines, scan_metadata_lines, staged_from_records,
 )
@@ -323,6 +323,15 @@ def load_metadata(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
+def report_metadata_rows(metadata: DataFrame, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """The outcome of every metadata row (see ``metadata_row_outcomes``). The rows that a load
+    quarantines are written to ``out`` with file, line and reason."""
+    outcomes = metadata_row_outcomes(metadata, tables)
+    bad = outcomes.where(F.col("outcome").isin("bad_latitude", "bad_longitude", "missing_name", "bad_voltage"))
+    bad.select("src_file", "src_line", F.col("outcome").alias("reason")).write.parquet(out)
+    return outcomes
+
+
 def load_event_log(spark: SparkSession, warehouse: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
     """Event logs into evento, evento_og and evento_cf: (table_name, rows_added,
     rows_dropped). The load's folder keeps the ``dropped`` rows with their reason, and

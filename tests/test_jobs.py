@@ -167,3 +167,12 @@ def test_reports_read_a_loaded_warehouse(spark, sf_small, staged, tmp_path):
     view = reports.event_detail_view(tables)
     assert view.count() == tables["evento"].distinct().count()
     assert view.where(F.col("id_evento") > 0).count() > 0
+
+
+def test_reported_metadata_rows_are_quarantined(spark, odd_dir, tmp_path):
+    source = Warehouse(spark, odd_dir)
+    outcomes = jobs.report_metadata_rows(source.staged_metadata(), source.tables(), str(tmp_path / "bad")).collect()
+    written = Counter(map(tuple, spark.read.parquet(str(tmp_path / "bad")).collect()))
+    passed = ("loaded", "no_state", "blank_latitude")
+    assert written == Counter((r["src_file"], r["src_line"], r["outcome"]) for r in outcomes if r["outcome"] not in passed)
+    assert written

@@ -283,11 +283,13 @@ def without_repeated_substrings(documents: DataFrame, length: int = 400) -> Data
 
 
 def without_repeated_substrings_of(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that repeat."""
+    """What is left of every document without passages of 400 bytes that repeat. In ``text``,
+    a mark stands for a character that was cut apart."""
     result = without_repeated_substrings(table(spark, folder, "documents").select("doc_id", "text"))
     return result.select(
         "document.doc_id", "n_bytes",
         (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

@@ -59,6 +59,7 @@ def test_documents_match_a_direct_count(spark, sf_small):
         left = b"".join(data[a:b] for a, b in zip([0, *[e for _, e in spans]], [*[s for s, _ in spans], len(data)]))
         assert (r["n_removed"], r["n_spans"]) == (len(data) - len(left), len(spans))
         assert r["kept_sha256"] == hashlib.sha256(left).hexdigest()
+        assert r["text"].replace("\ufffd", "") == left.decode(errors="ignore")
 
 
 def test_no_rows(spark):

@@ -70,24 +70,13 @@ def _accepted(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _sums_before(lengths: Column) -> Column:
-    """For each element the sum of those before it."""
+def _before(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each element what ``add`` makes of 0 and all elements before it."""
     step = lambda acc, x: F.struct(
-        (acc["sum"] + x).alias("sum"), F.concat(acc["all"], F.array(acc["sum"])).alias("all")
+        add(acc["sum"], x).alias("sum"), F.concat(acc["all"], F.array(acc["sum"])).alias("all")
     )
     start = F.struct(F.lit(0).cast("int").alias("sum"), F.array().cast("array<int>").alias("all"))
-    return F.aggregate(lengths, start, step)["all"]
-
-
-def running_starts(lengths: Column) -> Column:
-    """``_sums_before`` in blocks, so that long arrays aren't copied once per element."""
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(lengths) - 1, F.lit(0)).cast("int"), F.lit(BLOCK)),
-        lambda at: F.slice(lengths, at + 1, BLOCK),
-    )
-    totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda a, x: a + x))
-    shifted = F.zip_with(blocks, _sums_before(totals), lambda b, o: F.transform(_sums_before(b), lambda s: s + o))
-    return F.flatten(shifted)
+    return F.aggregate(values, start, step)["all"]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -95,6 +84,20 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """``_before`` in blocks, so that long arrays aren't copied once per element."""
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), add))
+        return F.flatten(F.zip_with(blocks, _before(totals, add), lambda b, o: F.transform(_before(b, add), lambda s: add(o, s))))
+
+    def blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.slice(values, at, BLOCK))
+
+    return _let(_let(values, blocks), joined)
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches of a pattern as (start, end, match), in code points, end exclusive."""
 
@@ -102,7 +105,7 @@ def located(text: Column, pattern: str) -> Column:
         gaps = F.transform(F.slice(F.split(text, pattern), 1, F.size(matches)), lambda g: F.length(g))
         steps = F.zip_with(gaps, matches, lambda g, m: g + F.length(m))
         return _let(steps, lambda steps: F.zip_with(
-            F.zip_with(running_starts(steps), steps, lambda before, step: before + step),
+            F.zip_with(running(steps, lambda a, b: a + b), steps, lambda before, step: before + step),
             matches,
             lambda end, m: F.struct((end - F.length(m)).alias("start"), end.alias("end"), m.alias("match")),
         ))
@@ -117,17 +120,28 @@ def base_spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), F.transform(accepted, entry)).otherwise(no_spans())
 
 
+def in_pieces(text: Column) -> Column:
+    """A text in pieces of ``BLOCK`` characters, to take parts from with ``part_of``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def part_of(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end``, without reading all before them."""
+    first = F.floor(start / BLOCK).cast("int")
+    count = F.floor(end / BLOCK).cast("int") - first + 1
+    return F.substring(F.array_join(F.slice(pieces, first + 1, count), ""), start - first * BLOCK + 1, end - start)
+
+
 def surrounded(text: Column, found: Column) -> Column:
-    """Every entity of a text with a hash of its surroundings, equal ones once."""
+    """Every entity of a text with a hash of its surroundings."""
 
-    def beside(span: Column) -> Column:
-        left_from = F.greatest(span["start"] - REACH, F.lit(0))
-        left = F.substring(text, left_from + 1, span["start"] - left_from)
-        right = F.substring(text, span["end"] + 1, F.lit(REACH))
+    def beside(pieces: Column, span: Column) -> Column:
+        left = part_of(pieces, F.greatest(span["start"] - REACH, F.lit(0)), span["start"])
+        right = part_of(pieces, span["end"], span["end"] + REACH)
         entity = F.when(span["kind"] >= KINDS.index("card"), _digits(span["match"])).otherwise(F.lower(span["match"]))
         return F.struct(entity.alias("entity"), F.xxhash64(left, right).alias("context"))
 
-    return F.array_distinct(F.transform(found, beside))
+    return _let(in_pieces(text), lambda pieces: F.transform(found, lambda s: beside(pieces, s)))
 
 
 def find_entities(documents: DataFrame) -> DataFrame:
@@ -191,10 +205,27 @@ def disclosing_terms(documents: DataFrame, threshold: float, min_contexts: int)
     )
 
 
+def replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
+    """The text with ``by`` of a span in place of each span, or of the first of a run of
+    overlapping ones. Spans are in order of their start."""
+
+    def put(pieces: Column, done: Column) -> Column:
+        parts = F.zip_with(spans, done, lambda s, at: F.when(
+            s["start"] >= at, F.concat(part_of(pieces, at, s["start"]), by(s))
+        ).otherwise(""))
+        rest = part_of(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return F.concat(F.array_join(parts, ""), rest)
+
+    # Up to where the spans before each one reach.
+    done = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    return F.when(F.size(spans) > 0, _let(F.struct(in_pieces(text).alias("pieces"), done.alias("done")), lambda x: put(x["pieces"], x["done"]))).otherwise(text)
+
+
 def term_spans(text: Column, found: Column, terms: Column) -> Column:
     """Every occurrence of the terms in a text, outside the spans found by pattern."""
-    free = lambda t: ~F.exists(found, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    hits = F.filter(located(text, TERM), lambda t: F.array_contains(terms, F.lower(t["match"])) & free(t))
+    # No term has this letter, so words that reach into a span are no terms any more.
+    masked = replaced(text, found, lambda s: F.regexp_replace(s["match"], r"\p{L}", "\u01c2"))
+    hits = F.filter(_let(masked, lambda m: located(m, TERM)), lambda t: F.array_contains(terms, F.lower(t["match"])))
     return F.transform(hits, lambda t: F.struct(
         t["start"], F.lit(len(KINDS)).alias("kind"), t["end"], F.lower(t["match"]).alias("match")
     ))
@@ -231,26 +262,13 @@ def private_spans_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _rewritten(text: Column, spans: Column) -> Column:
-    """The text with one placeholder for each span or run of overlapping spans."""
-    names = F.array(*[F.lit(f"<{k.upper()}>") for k in (*KINDS, "term")])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(kept, names[span["kind"]])))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.otherwise(done["parts"]).alias("parts"))
-
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.aggregate(spans, start, step, rest)
-
-
 def without_private_data(documents: DataFrame, **options: object) -> DataFrame:
     """The same rows and columns, with placeholders such as <EMAIL> for personal data.
     Texts without any stay as they are, null included."""
     rows = find_private_spans(documents, **options)
     spans = F.array_sort(F.concat("found", "disclosed"))
-    clean = F.when(F.size(spans) > 0, _rewritten(F.col("text"), spans)).otherwise(F.col("document.text"))
+    names = F.array(*[F.lit(f"<{k.upper()}>") for k in (*KINDS, "term")])
+    clean = F.when(F.size(spans) > 0, replaced(F.col("text"), spans, lambda s: names[s["kind"]])).otherwise(F.col("document.text"))
     return rows.select("document", clean.alias("clean")).select(
         *[F.col("clean").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns]
     )

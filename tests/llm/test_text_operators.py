@@ -164,6 +164,26 @@ def test_disclosing_terms_are_removed_wherever_they_stand(spark):
     assert clean[103] == rows[9][1]
 
 
+def test_disclosing_terms_without_broadcasts(spark, monkeypatch):
+    """Half of the rows are copies of one invented text; all lookups are joined by key."""
+    filler = "the case of call number now and then was seen there by all"
+    rows = [(i, f"{i} Zebulon {filler} +1 (234) 555-1234 of {i}. {filler * 9}") for i in range(6)]
+    rows += [(100 + i, f"{filler * 9} ask {i}") for i in range(60)] + [(200 + i, rows[0][1]) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    result = lambda: sorted(map(tuple, privacy.without_private_data(frame, threshold=0.3).collect()))
+    usual = result()
+    monkeypatch.setattr("gridstage.operators.lookups.fits_broadcast", lambda *args: False)
+    assert result() == usual and usual[0][1] == f"0 <TERM> {filler} <PHONE> of 0. {filler * 9}"
+
+
+def test_private_data_in_a_very_long_text(spark):
+    """An invented server log of 100,000 lines: twice the lines must not take four times as long."""
+    lines = [f"10.{i % 250}.{i // 250 % 250}.7 asks for page {i % 99}" for i in range(100_000)]
+    frame = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    clean = privacy.without_private_data(frame).first()["text"]
+    assert clean.split("\n") == [re.sub("^[0-9.]+", "<IP>", line) for line in lines]
+
+
 def test_private_data_odd_rows(spark, odd_rows):
     clean = privacy.without_private_data(odd_rows)
     assert clean.columns == odd_rows.columns

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast to every task.
@@ -27,6 +27,13 @@ def fits_broadcast(small: DataFrame, max_rows: int, max_bytes: int = BROADCAST_B
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
+def row_salt(rows: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` for each row; equal rows of different input partitions get
+    different ones as well."""
+    place = F.xxhash64(*[F.col(c) for c in rows.columns], F.spark_partition_id())
+    return F.pmod(place, F.lit(salts)).cast("int")
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -39,8 +46,7 @@ def lookup_join(
     on = list(on)
     if fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), on, how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
-    salted_big = big.withColumn("_gs_salt", salt)
+    salted_big = big.withColumn("_gs_salt", row_salt(big, salts))
     salted_small = small.withColumn("_gs_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, on + ["_gs_salt"], how).drop("_gs_salt")
 

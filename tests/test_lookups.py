@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridstage.operators.lookups import lookup_join
+from gridstage.operators.lookups import lookup_join, row_salt
 from gridstage.plans import staging, synthetic
 
 
@@ -28,6 +28,11 @@ def test_salted_join_equals_broadcast_join(spark, how):
     assert sorted_rows(lookup_join(rows, names, ["k"], how, max_broadcast_rows=0)) == wanted
 
 
+def test_equal_rows_are_spread(spark):
+    rows = spark.range(0, 800, 1, 8).select(F.lit("hot").alias("k"), F.lit(1).alias("v"))
+    assert rows.select(row_salt(rows, 32).alias("salt")).distinct().count() > 4
+
+
 @pytest.mark.parametrize("limit", [100, 5])
 def test_first_rows_by_either_way(spark, monkeypatch, limit):
     monkeypatch.setattr(synthetic, "TOP_K_LIMIT", limit)

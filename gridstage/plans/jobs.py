@@ -29,6 +29,7 @@ from gridstage.model import (
     DOMAINS, EVENT_TABLES, FOREIGN_KEYS, REQUIRED, TABLES, WAREHOUSE_SCHEMAS, primary_key,
     referencing,
 )
+from gridstage.operators.lookups import lookup_join
 from gridstage.plans.events import typed_event_log
 from gridstage.plans.loads import (
     event_summary, plan_event_load, plan_metadata_load,
@@ -38,7 +39,7 @@ from gridstage.plans.synthetic import plan_seed
 from gridstage.functions.text import not_blank
 from gridstage.plans.reports import metadata_row_outcomes, validate_metadata_strict
 from gridstage.sources.delimited import (
-    read_file_lines, scan_event_lines, scan_metadata_lines, staged_from_records,
+    parse_event_lines, parse_metadata_lines, read_file_lines, staged_from_records,
 )
 from gridstage.sources.warehouse import Warehouse, conform, list_names, path_exists, touch
 
@@ -357,11 +358,43 @@ def load_event_log(spark: SparkSession, warehouse: Warehouse, events: DataFrame,
 def load_delivered_files(spark: SparkSession, warehouse: Warehouse, metadata_path: str, events_path: str,
                          load_id: str) -> DataFrame:
     """Load a folder of terminal-metadata files and one of event-log files, as ``load_all``
-    does with staged rows. Malformed lines are kept in the load's ``malformed`` folder."""
-    metadata, bad_metadata = scan_metadata_lines(read_file_lines(spark, metadata_path))
-    events, bad_events = scan_event_lines(read_file_lines(spark, events_path))
-    LoadRun(warehouse, load_id).keep("malformed", bad_metadata.unionByName(bad_events))
-    return load_all(spark, warehouse, staged_from_records(metadata), staged_from_records(events), load_id)
+    does with staged rows: (table_name, rows_added, rows_rejected, lines_malformed). Malformed
+    lines are kept in the load's ``malformed`` folder with file, line and reason, and counted
+    for each table that the files of their kind fill."""
+    metadata, bad_metadata = parse_metadata_lines(read_file_lines(spark, metadata_path))
+    events, bad_events = parse_event_lines(read_file_lines(spark, events_path))
+    malformed = LoadRun(warehouse, load_id).keep("malformed", bad_metadata.withColumn("kind", F.lit("metadata")).unionByName(
+        bad_events.withColumn("kind", F.lit("events"))))
+    counts = {r["kind"]: r["count"] for r in malformed.groupBy("kind").count().collect()}
+    loaded = load_all(spark, warehouse, staged_from_records(metadata), staged_from_records(events), load_id)
+    lines = F.when(F.col("table_name").isin(EVENT_TABLES), counts.get("events", 0)).otherwise(counts.get("metadata", 0))
+    return loaded.withColumn("lines_malformed", lines.cast("long"))
+
+
+def load_metadata_strict(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame, load_id: str) -> DataFrame:
+    """Load terminal-metadata files all or nothing, each file on its own: (src_file, status,
+    rows, bad_rows) with status 'loaded' or 'refused'.
+
+    A file with a bad coordinate, name or voltage is refused; nothing of it is stored, not even
+    its areas and states. Its bad rows are kept in the load's ``violations`` folder with file,
+    line and reason. The rows of all other files are loaded together.
+    """
+    run = LoadRun(warehouse, load_id)
+    warehouse.create_missing()
+    # Decided once: after a restart, states that this load has stored must not change it.
+    if not run.done("checked"):
+        found = run.keep("violations", validate_metadata_strict(metadata, warehouse.tables()))
+        bad = (found.groupBy("src_file", "src_line").agg(F.max("copies").alias("copies"))
+               .groupBy("src_file").agg(F.sum("copies").alias("bad_rows")))
+        files = metadata.groupBy("src_file").agg(F.count("*").alias("rows")).join(bad, "src_file", "left")
+        run.keep("files", files.select(
+            "src_file", F.when(F.col("bad_rows").isNull(), "loaded").otherwise("refused").alias("status"),
+            "rows", F.coalesce("bad_rows", F.lit(0)).alias("bad_rows")))
+        run.mark("checked")
+    files = spark.read.parquet(f"{run.dir}/files")
+    sound = lookup_join(metadata, files.where("status = 'loaded'").select("src_file"), ["src_file"], "inner")
+    load_metadata(spark, warehouse, sound, load_id)
+    return files
 
 
 def reload_metadata_idempotent(spark: SparkSession, metadata: DataFrame,

@@ -42,6 +42,16 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder, which must not replace another one; nothing happens if it is missing."""
+    p, fs = _hadoop_path(spark, source)
+    to, _ = _hadoop_path(spark, target)
+    if fs.exists(p):
+        fs.mkdirs(to.getParent())
+        if not fs.rename(p, to):
+            raise RuntimeError(f"cannot move {source} to {target}")
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name with the schema's types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -136,6 +146,25 @@ class Warehouse:
         rows = self.spark.read.schema(with_segment).parquet(self.path(name))
         return conform(rows.where(F.col(SEGMENT_COLUMN) == load_id), schema)
 
+    def with_segments(self, name: str) -> DataFrame:
+        """All rows of a table with the segment that each belongs to."""
+        schema = T.StructType(WAREHOUSE_SCHEMAS[name].fields + [T.StructField(SEGMENT_COLUMN, T.StringType())])
+        return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
+
+    def swap_segments(self, name: str, segments: list[str], new: str, old: str) -> None:
+        """Put the segments found in folder ``new`` in place of those of a table, which move to
+        folder ``old``. A named segment that ``new`` lacks has no rows left and only moves.
+        Stopped at any point, the same call finishes the rest."""
+        for segment in segments:
+            folder = f"{SEGMENT_COLUMN}={segment}"
+            current, fresh, kept = (f"{base}/{folder}" for base in (self.path(name), new, old))
+            emptied = not path_exists(self.spark, fresh) and not path_exists(self.spark, f"{new}/_published/{segment}")
+            if (emptied or path_exists(self.spark, fresh)) and not path_exists(self.spark, kept):
+                rename(self.spark, current, kept)
+            if path_exists(self.spark, fresh):
+                touch(self.spark, f"{new}/_published/{segment}")
+                rename(self.spark, fresh, current)
+
     def copy_from(self, source: "Warehouse", names: list[str], load_id: str = "initial") -> None:
         """Create segmented tables here from another warehouse's tables."""
         for name in names:

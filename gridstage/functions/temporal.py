@@ -47,7 +47,7 @@ def local_clock_parts(c: Column | str) -> tuple[Column, Column]:
     t = strip_space(F.col(c) if isinstance(c, str) else c)
     starred = t.endswith("*")
     bare = F.regexp_replace(t, r"\*$", "")
-    return clock_millis(bare), starred
+    return clock_from_parts(bare, F.split(bare, "[:.]")), starred
 
 
 def epoch_millis(date_col: Column, clock_ms: Column) -> Column:

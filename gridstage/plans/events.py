@@ -86,7 +86,7 @@ def _instants(events: DataFrame) -> DataFrame:
 def fill_continuation_rows(events: DataFrame) -> DataFrame:
     """Continuation rows (no index, an agent, past the headers) with the index and date
     of the nearest numbered line above them in the same file."""
-    lines = distinct_lines(events).select("src_file", "src_line", "idx", "data_evento", "agente")
+    lines = distinct_lines(events, ["idx", "data_evento", "agente"])
     numbered = F.col("idx").isNotNull() & (F.col("idx") != F.lit("#"))
     marker = F.when(numbered, F.struct("src_line", "idx", "data_evento"))
     scanned = max_before(lines, ["src_file"], "src_line", marker, "_above")
@@ -98,7 +98,7 @@ def fill_continuation_rows(events: DataFrame) -> DataFrame:
 def audit_clock_offsets(events: DataFrame) -> DataFrame:
     """Rows whose local clock is not UTC minus three hours, or whose previous-day
     marker disagrees with the UTC clock."""
-    rows = distinct_lines(data_rows(events))
+    rows = distinct_lines(data_rows(events), ["inicio_utc", "inicio_bsb"])
     local_ms, starred = local_clock_parts("inicio_bsb")
     u = clock_millis("inicio_utc")
     checked = rows.select("src_file", "src_line", u.alias("u"), local_ms.alias("l"), starred.alias("star"))

@@ -6,12 +6,17 @@ valid_from on; a version holds from its valid_from until just before its valid_t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstage.functions.text import clean_decimal, clean_scaled_digits
+from gridstage.operators.keys import assign_dense_ids, max_id
 from gridstage.operators.lookups import lookup_join
-from gridstage.sources.warehouse import Warehouse
+from gridstage.plans.loads import LOCATION_KEY
+from gridstage.plans.rewrites import Change, RewriteRun
+from gridstage.sources.warehouse import SEGMENT_COLUMN, Warehouse
 
 TERMINAL = ["agente", "nm_terminal"]
 DATA = ["tensao_base", "latitude", "longitude", "state", "codigo_estacao"]
@@ -76,3 +81,55 @@ def event_terminal_in_force_of(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     history = terminal_versions(dated_rows(wh.raw("metadados_datados"))[0])
     return event_terminal_in_force(wh.tables(), wh.raw("evento_instante"), history)
+
+
+def update_terminals(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame, run_id: str,
+                     on_published: Callable[[str], None] | None = None) -> DataFrame:
+    """Give stored terminals the newest data of dated metadata, under the ids that they have:
+    (agente, nm_terminal, outcome, terminals), with the number of ids each has afterwards.
+
+    Terminals whose state is not stored are 'skipped', unknown ones 'added' and others 'changed'
+    or 'unchanged'. Missing points are added first. Bad metadata rows are kept in the run's
+    ``quarantine`` folder. The same ``run_id`` finishes a stopped run.
+    """
+    run = RewriteRun(warehouse, run_id)
+    warehouse.create_missing()
+    values = ["tensao_base", "id_localizacao", "codigo_estacao"]
+
+    def plan() -> dict[str, Change]:
+        rows, bad = dated_rows(metadata)
+        run.keep("quarantine", bad)
+        points, stored = warehouse.table("localizacao"), warehouse.table("terminal")
+        states = warehouse.table("unidade_federativa").groupBy(F.col("acr_unidade_federativa").alias("state")).agg(
+            F.min("id_unidade_federativa").alias("id_unidade_federativa")).where("state is not null")
+        newest = run.keep("newest", lookup_join(terminal_versions(rows).where("valid_to is null"), states, ["state"]))
+        wanted = newest.where("id_unidade_federativa is not null")
+        known = points.groupBy(*LOCATION_KEY).agg(F.min("id_localizacao").alias("id_localizacao"))
+        missing = wanted.select(*LOCATION_KEY).distinct().join(known, LOCATION_KEY, "left_anti")
+        added = run.keep("points", assign_dense_ids(missing, LOCATION_KEY, "id_localizacao", max_id(points, "id_localizacao")))
+        placed = wanted.join(known.unionByName(added), LOCATION_KEY)
+        # In a struct, NULL equals NULL.
+        named = F.struct("agente", "nm_terminal").alias("name")
+        target = run.keep("target", placed.select(named, F.struct(*values).alias("data")))
+        current = stored.where("nm_terminal is not null").select(named, "id_terminal", F.struct(*values).alias("held"))
+        compared = lookup_join(current, target, ["name"])
+        differs = F.col("data").isNotNull() & ~F.col("data").eqNullSafe(F.col("held"))
+        moved = run.keep("moved", compared.where(differs).select("id_terminal").distinct())
+        found = compared.groupBy("name").agg(F.max(differs).alias("differs"), F.count_distinct("id_terminal").alias("ids"))
+        outcome = (F.when(F.col("id_unidade_federativa").isNull(), "skipped").when(F.col("ids").isNull(), "added")
+                   .when(F.col("differs"), "changed").otherwise("unchanged"))
+        report = run.keep("report", newest.withColumn("name", named).join(found, "name", "left").select(
+            *TERMINAL, outcome.alias("outcome"), F.coalesce("ids", F.when(outcome == "added", 1).otherwise(0)).cast("long").alias("terminals")))
+        fresh = report.where("outcome = 'added'").select(named).join(target, "name").select("name.*", "data.*")
+        fresh = assign_dense_ids(fresh, TERMINAL[::-1], "id_terminal", max_id(stored, "id_terminal"))
+
+        held = run.affected("terminal", moved)
+        rewritten = lookup_join(held.rows.withColumn("name", named), target, ["name"])
+        columns = [F.when(F.col("data").isNotNull(), F.col(f"data.{c}")).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in held.rows.columns]
+        new = lambda rows: rows.withColumn(SEGMENT_COLUMN, F.lit(run_id))
+        return {"localizacao": Change(new(added), [run_id]),
+                "terminal": Change(rewritten.select(*columns).unionByName(new(fresh)), [*held.segments, run_id])}
+
+    run.stage_changes(plan)
+    run.publish_changes(["localizacao", "terminal"], on_published)
+    return spark.read.parquet(f"{run.dir}/report")

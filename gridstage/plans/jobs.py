@@ -246,9 +246,13 @@ def file_fingerprint(files: DataFrame) -> str:
     return f"files-{value['n']}-{value['s']}"
 
 
-def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: DataFrame) -> DataFrame:
+def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: DataFrame,
+                           retry_refused: bool = False) -> DataFrame:
     """Load each delivered event file once by name: (src_file, events_added,
-    links_added) for the files loaded by this run."""
+    links_added) for the files loaded by this run.
+
+    Files whose rows fail the audit are refused, which raises ``AuditFailed`` once. Later calls
+    go on without them, unless ``retry_refused`` asks to try them again."""
     log_path = f"{warehouse.root}/_file_log.parquet"
     open_runs = f"{warehouse.root}/_open_file_runs"
     warehouse.create_missing()
@@ -270,7 +274,11 @@ def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: Da
                 F.coalesce("links_added", F.lit(0)).alias("links_added")))
             return {k: v.select(*WAREHOUSE_SCHEMAS[k].names) for k, v in ev.new_rows().items()}, []
 
-        run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
+        try:
+            run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
+        except AuditFailed:
+            run.mark("refused")
+            raise
         run.publish(["evento", "evento_og", "evento_cf"])
         result = spark.read.parquet(f"{run.dir}/report")
         (result.select("src_file", F.lit(run.load_id).alias("load_id")).write.mode("overwrite")
@@ -280,12 +288,17 @@ def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: Da
     # A run names its files before it plans, so that a restart finishes just those, under
     # the same load id, before it looks at files that arrived since.
     finished = {r["load_id"] for r in logged().select("load_id").distinct().collect()}
-    reports = []
+    reports, seen = [], []
     for load_id in list_names(spark, open_runs):
         if load_id not in finished:
             run = LoadRun(warehouse, load_id)
-            reports.append(load(run, spark.read.parquet(f"{run.dir}/files")))
-    arrived = events.select("src_file").distinct().join(logged().select("src_file").distinct(), "src_file", "left_anti")
+            files = spark.read.parquet(f"{run.dir}/files")
+            if run.done("refused") and not retry_refused:
+                seen.append(files)
+            else:
+                reports.append(load(run, files))
+    seen = reduce(DataFrame.unionByName, seen, logged().select("src_file")).distinct()
+    arrived = events.select("src_file").distinct().join(seen, "src_file", "left_anti")
     if not arrived.isEmpty():
         run = LoadRun(warehouse, file_fingerprint(arrived))
         files = run.keep("files", arrived)

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from gridstage.model import TABLES
 from gridstage.plans import history
 from gridstage.sources.warehouse import Warehouse
 
@@ -63,3 +64,33 @@ def test_events_get_the_version_in_force(spark, request, monkeypatch, source, br
     found = [tuple(r) for r in history.event_terminal_in_force_of(spark, folder).collect()]
     assert set(found) == wanted and len(found) == len(wanted)
     assert any(row[4] is not None for row in wanted)
+
+
+@pytest.mark.parametrize("source", ["sf_small", "odd_dir"])
+def test_terminals_are_updated_under_their_ids(spark, request, tmp_path, source):
+    folder = request.getfixturevalue(source)
+    wh, metadata = Warehouse(spark, str(tmp_path / "wh")), Warehouse(spark, folder).raw("metadados_datados")
+    wh.copy_from(Warehouse(spark, folder), TABLES)
+    states = {}
+    for r in wh.table("unidade_federativa").collect():
+        states[r["acr_unidade_federativa"]] = min(r["id_unidade_federativa"], states.get(r["acr_unidade_federativa"], 10**9))
+    before = [tuple(r) for r in wh.table("terminal").collect()]
+    result = {(r["agente"], r["nm_terminal"]): (r["outcome"], r["terminals"]) for r in history.update_terminals(spark, wh, metadata, "update-1").collect()}
+    points = {r["id_localizacao"]: (r["id_unidade_federativa"], r["latitude"], r["longitude"]) for r in wh.table("localizacao").collect()}
+    after = [tuple(r) for r in wh.table("terminal").collect()]
+    versions, _ = replayed_versions(metadata.collect())
+    assert result.keys() == versions.keys()
+    named = lambda rows, t: [r for r in rows if (r[4], r[2]) == t]
+    for terminal, ((_, _, (volt, lat, long, state, station)),) in ((t, v[-1:]) for t, v in versions.items()):
+        old, new = named(before, terminal), named(after, terminal)
+        outcome, ids = result[terminal]
+        assert ids == len({r[0] for r in new})
+        if state not in states:
+            assert outcome == "skipped" and sorted(old, key=repr) == sorted(new, key=repr)
+            continue
+        assert outcome == ("added" if not old else "unchanged" if sorted(old, key=repr) == sorted(new, key=repr) else "changed")
+        assert new and all((r[1], points[r[3]], r[5]) == (volt, (states[state], lat, long), station) for r in new)
+    others = lambda rows: sorted((r for r in rows if (r[4], r[2]) not in versions), key=repr)
+    assert others(before) == others(after) and {r[0] for r in before} <= {r[0] for r in after}
+    again = history.update_terminals(spark, wh, metadata, "update-2").collect()
+    assert {r["outcome"] for r in again} <= {"unchanged", "skipped"}

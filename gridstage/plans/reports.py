@@ -305,12 +305,18 @@ def audit_all_constraints_of(spark, root):
     return audits.audit_all_constraints(spark, Warehouse(spark, root).tables())
 
 
+def months_before_latest(instants: DataFrame, months: int) -> DataFrame:
+    """One row with ``_limit``: the latest inicio_utc less so many calendar months, at the same
+    time of day; NULL if no start is known."""
+    limit = instants.agg(F.add_months(F.max("inicio_utc"), -months).alias("_day"), F.max("inicio_utc").alias("_end"))
+    clock = F.col("_end") - F.date_trunc("day", "_end")
+    return limit.select((F.col("_day").cast("timestamp_ntz") + clock).alias("_limit"))
+
+
 def terminal_silence(terminal: DataFrame, evento: DataFrame, instants: DataFrame, months: int = 6) -> DataFrame:
     """Terminals without an event in the last ``months`` before the latest known start:
     (id_terminal, nm_terminal, agente, last_event), last_event NULL when none is known."""
-    limit = instants.agg(F.add_months(F.max("inicio_utc"), -months).alias("_day"), F.max("inicio_utc").alias("_end"))
-    clock = F.col("_end") - F.date_trunc("day", "_end")
-    limit = limit.select((F.col("_day").cast("timestamp_ntz") + clock).alias("_limit"))
+    limit = months_before_latest(instants, months)
     starts = instants.where("inicio_utc is not null").groupBy("id_evento").agg(F.max("inicio_utc").alias("start"))
     last = (evento.where("id_terminal is not null").select("id_evento", "id_terminal").distinct()
             .join(starts, "id_evento").groupBy("id_terminal").agg(F.max("start").alias("last_event")))

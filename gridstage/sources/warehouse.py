@@ -148,6 +148,8 @@ class Warehouse:
 
     def with_segments(self, name: str) -> DataFrame:
         """All rows of a table with the segment that each belongs to."""
+        if name not in WAREHOUSE_SCHEMAS:
+            return self.raw(name).withColumn(SEGMENT_COLUMN, F.col(SEGMENT_COLUMN).cast("string"))
         schema = T.StructType(WAREHOUSE_SCHEMAS[name].fields + [T.StructField(SEGMENT_COLUMN, T.StringType())])
         return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 

@@ -19,7 +19,7 @@ warehouse is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -309,13 +309,13 @@ def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: Da
 
 
 def load_metadata(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame, load_id: str,
-                  strict: bool = False, skip_stored: bool = False) -> DataFrame:
+                  strict: bool = False, skip_stored: bool = False, upto: str = "terminal") -> DataFrame:
     """Terminal metadata into the four dimension tables: (table_name, rows_added,
     rows_rejected). Rejected rows are kept in the load's ``quarantine`` folder.
 
     A ``strict`` load writes nothing if any row has a bad coordinate, name or voltage.
     With ``skip_stored``, points and terminals whose natural key is stored are not added
-    again, so the same metadata can be loaded repeatedly.
+    again, so the same metadata can be loaded repeatedly. Tables after ``upto`` are left alone.
     """
     run = LoadRun(warehouse, load_id)
     warehouse.create_missing()
@@ -324,13 +324,13 @@ def load_metadata(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame
         tables = warehouse.tables()
         if strict and not (bad := validate_metadata_strict(metadata, tables)).isEmpty():
             raise AuditFailed(f"load {load_id} refused: {bad.count()} bad metadata rows")
-        load = plan_metadata_load(metadata, tables, skip_stored=skip_stored)
+        load = plan_metadata_load(metadata, tables, skip_stored, upto)
         quarantine = run.keep("quarantine", load.quarantine)
         rejected = {r["table_name"]: r["count"] for r in quarantine.groupBy("table_name").count().collect()}
         return load.new_rows(), [(name, None, rejected.get(name, 0)) for name in load.new_rows()]
 
     run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
-    order = [t for t in TABLES if t not in EVENT_TABLES]
+    order = TABLES[: TABLES.index(upto) + 1]
     added = run.publish(order)
     rejected = {r["table_name"]: r["rows_rejected"] for r in run.summary().collect()}
     rows = [(n, run.staged.table(n).count() if added else 0, rejected[n]) for n in order]
@@ -346,22 +346,23 @@ def report_metadata_rows(metadata: DataFrame, tables: dict[str, DataFrame], out:
     return outcomes
 
 
-def load_event_log(spark: SparkSession, warehouse: Warehouse, events: DataFrame, load_id: str) -> DataFrame:
-    """Event logs into evento, evento_og and evento_cf: (table_name, rows_added,
+def load_event_log(spark: SparkSession, warehouse: Warehouse, events: DataFrame, load_id: str,
+                   details: Sequence[str] = ("evento_og", "evento_cf")) -> DataFrame:
+    """Event logs into evento and the tables in ``details``: (table_name, rows_added,
     rows_dropped). The load's folder keeps the ``dropped`` rows with their reason, and
     in ``keyed`` the new events with the file and line they come from."""
     run = LoadRun(warehouse, load_id)
     warehouse.create_missing()
 
     def plan():
-        load = plan_event_load(events, warehouse.tables())
+        load = plan_event_load(events, warehouse.tables(), details)
         run.keep("dropped", load.dropped)
-        run.keep("keyed", load.evento)
+        run.keep("keyed", load.rows["evento"])
         new = {k: v.select(*WAREHOUSE_SCHEMAS[k].names) for k, v in load.new_rows().items()}
         return new, [(name, None, dropped) for name, _, dropped in event_summary(events, load)]
 
     run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
-    order = ["evento", "evento_og", "evento_cf"]
+    order = ["evento", *details]
     added = run.publish(order)
     dropped = {r["table_name"]: r["rows_rejected"] for r in run.summary().collect()}
     rows = [(n, run.staged.table(n).count() if added else 0, dropped[n]) for n in order]

@@ -16,6 +16,7 @@ natural-key order, so a load gives the same ids however its input is partitioned
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,45 +146,51 @@ def new_terminals(metadata: DataFrame, states: DataFrame, locations: DataFrame,
 
 @dataclass
 class MetadataLoad:
-    area: DataFrame
-    unidade_federativa: DataFrame
-    localizacao: DataFrame
-    terminal: DataFrame
+    rows: dict[str, DataFrame]  # new rows by table, parents first
     quarantine: DataFrame  # table_name, src_file, src_line, reason
 
     def new_rows(self) -> dict[str, DataFrame]:
-        return {"area": self.area, "unidade_federativa": self.unidade_federativa,
-                "localizacao": self.localizacao, "terminal": self.terminal}
+        return self.rows
 
 
 def plan_metadata_load(metadata: DataFrame, tables: dict[str, DataFrame],
-                       skip_stored: bool = False) -> MetadataLoad:
+                       skip_stored: bool = False, upto: str = "terminal") -> MetadataLoad:
     """Areas, states, locations and terminals to add, each step seeing the rows the
-    earlier steps add."""
+    earlier steps add. Tables after ``upto`` are left out."""
     metadata = metadata.select("src_file", "src_line", "agente", "station_name", "idname",
                                "voltlevel", "area", "state", "lat", "long")
-    areas = new_areas(metadata, tables["area"])
-    states = new_states(metadata, tables["area"].unionByName(areas), tables["unidade_federativa"])
-    all_states = tables["unidade_federativa"].unionByName(states)
-    locations = new_locations(metadata, all_states, tables["localizacao"], skip_stored)
-    all_locations = tables["localizacao"].unionByName(locations.rows)
-    terminals = new_terminals(metadata, all_states, all_locations, tables["terminal"], skip_stored)
-    quarantine = (locations.quarantine.select(F.lit("localizacao").alias("table_name"), "*")
-                  .unionByName(terminals.quarantine.select(F.lit("terminal").alias("table_name"), "*")))
-    return MetadataLoad(areas, states, locations.rows, terminals.rows, quarantine)
+    none = metadata.limit(0).select("src_file", "src_line", F.lit("").alias("reason"))
+    new: dict[str, DataFrame] = {}
+    quarantine = none.select(F.lit("").alias("table_name"), "*")
+    current = lambda name: tables[name].unionByName(new[name])
+    steps = {
+        "area": lambda: new_areas(metadata, tables["area"]),
+        "unidade_federativa": lambda: new_states(metadata, current("area"), tables["unidade_federativa"]),
+        "localizacao": lambda: new_locations(
+            metadata, current("unidade_federativa"), tables["localizacao"], skip_stored),
+        "terminal": lambda: new_terminals(
+            metadata, current("unidade_federativa"), current("localizacao"), tables["terminal"], skip_stored),
+    }
+    for name, step in steps.items():
+        found = step()
+        if isinstance(found, DimensionStep):
+            quarantine = quarantine.unionByName(found.quarantine.select(F.lit(name).alias("table_name"), "*"))
+            found = found.rows
+        new[name] = found
+        if name == upto:
+            break
+    return MetadataLoad(new, quarantine)
 
 
 # -- events -----------------------------------------------------------------------------
 
 @dataclass
 class EventLoad:
-    evento: DataFrame      # warehouse columns plus src_file, src_line of the staged row
-    evento_og: DataFrame
-    evento_cf: DataFrame
+    rows: dict[str, DataFrame]  # new rows by table; evento has src_file and src_line as well
     dropped: DataFrame     # staged rows that give no event: src_file, src_line, reason
 
     def new_rows(self) -> dict[str, DataFrame]:
-        return {"evento": self.evento, "evento_og": self.evento_og, "evento_cf": self.evento_cf}
+        return self.rows
 
 
 def keyed_events(events: DataFrame, terminal: DataFrame, evento: DataFrame) -> DataFrame:
@@ -197,24 +204,25 @@ def keyed_events(events: DataFrame, terminal: DataFrame, evento: DataFrame) -> D
     return assign_dense_ids(with_terminal, event_order(), "id_evento", max_id(evento, "id_evento"))
 
 
-def plan_event_load(events: DataFrame, tables: dict[str, DataFrame]) -> EventLoad:
-    """Events, links and markers to add for the staged event rows."""
+def plan_event_load(events: DataFrame, tables: dict[str, DataFrame],
+                    details: Sequence[str] = ("evento_og", "evento_cf")) -> EventLoad:
+    """Events to add for the staged event rows, and their links and markers if wanted."""
     keyed = keyed_events(events, tables["terminal"], tables["evento"])
-    start = max_id(tables["evento"], "id_evento")
-    evento = keyed.select(
+    new = {"evento": keyed.select(
         "id_evento", F.lit("TIPO1").alias("tipo_gatilho"),
-        F.lit(None).cast("long").alias("id_evento_validado"), "id_terminal", "src_file", "src_line")
-    links = assign_dense_ids(
-        keyed.where(not_blank("link_oscilo")).select("id_evento", "link_oscilo"),
-        ["id_evento"], "id_evento_og", max_id(tables["evento_og"], "id_evento_og"))
-    evento_og = links.select("id_evento_og", F.col("link_oscilo").alias("link_og"), "id_evento")
-    # Event ids are dense from start + 1, so each marker's rank is its event's offset.
-    cf_start = max_id(tables["evento_cf"], "id_evento_cf")
-    evento_cf = keyed.select((F.col("id_evento") - F.lit(start) + F.lit(cf_start)).alias("id_evento_cf"),
-                             "id_evento")
+        F.lit(None).cast("long").alias("id_evento_validado"), "id_terminal", "src_file", "src_line")}
+    if "evento_og" in details:
+        links = assign_dense_ids(
+            keyed.where(not_blank("link_oscilo")).select("id_evento", "link_oscilo"),
+            ["id_evento"], "id_evento_og", max_id(tables["evento_og"], "id_evento_og"))
+        new["evento_og"] = links.select("id_evento_og", F.col("link_oscilo").alias("link_og"), "id_evento")
+    if "evento_cf" in details:
+        # Event ids are dense, so each marker's rank is its event's offset.
+        shift = max_id(tables["evento_cf"], "id_evento_cf") - max_id(tables["evento"], "id_evento")
+        new["evento_cf"] = keyed.select((F.col("id_evento") + F.lit(shift)).alias("id_evento_cf"), "id_evento")
     dropped = events.select("src_file", "src_line", drop_reason().alias("reason")).where(
         F.col("reason").isNotNull())
-    return EventLoad(evento, evento_og, evento_cf, dropped)
+    return EventLoad(new, dropped)
 
 
 def dropped_event_rows(events: DataFrame) -> DataFrame:
@@ -265,27 +273,27 @@ def load_states(spark: SparkSession, root: str) -> DataFrame:
 
 def load_locations(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root)
-    return plan_metadata_load(wh.staged_metadata(), wh.tables()).localizacao
+    return plan_metadata_load(wh.staged_metadata(), wh.tables()).rows["localizacao"]
 
 
 def load_terminals(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root)
-    return plan_metadata_load(wh.staged_metadata(), wh.tables()).terminal
+    return plan_metadata_load(wh.staged_metadata(), wh.tables()).rows["terminal"]
 
 
 def load_events(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root)
-    return plan_event_load(wh.staged_events(), wh.tables()).evento
+    return plan_event_load(wh.staged_events(), wh.tables()).rows["evento"]
 
 
 def load_event_links(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root)
-    return plan_event_load(wh.staged_events(), wh.tables()).evento_og
+    return plan_event_load(wh.staged_events(), wh.tables()).rows["evento_og"]
 
 
 def load_event_markers(spark: SparkSession, root: str) -> DataFrame:
     wh = _warehouse(spark, root)
-    return plan_event_load(wh.staged_events(), wh.tables()).evento_cf
+    return plan_event_load(wh.staged_events(), wh.tables()).rows["evento_cf"]
 
 
 def load_terminal_metadata_summary(spark: SparkSession, root: str) -> DataFrame:

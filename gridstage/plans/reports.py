@@ -1,23 +1,21 @@
 """Reports over the warehouse and the staged metadata.
 
-Hierarchy reports (events per area, state and agent) aggregate the events first and
-join the small aggregate up the terminal -> location -> state -> area chain, so the
-event table is never joined row by row to the dimensions.
+Hierarchy reports (events per area, state and agent) aggregate the events first and join
+the small aggregate to each agent's region, so events are never joined row by row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstage.functions.text import clean_decimal, clean_scaled_digits, is_blank, not_blank
 from gridstage.operators import audits
-from gridstage.operators.lookups import first_match
+from gridstage.operators.lookups import lookup_join
 from gridstage.plans.events import with_types
-from gridstage.plans.loads import new_areas, new_states, plan_metadata_load
+from gridstage.plans.loads import new_areas, new_states
 from gridstage.plans.staging import data_rows
 from gridstage.sources.warehouse import Warehouse
-from gridstage.model import WAREHOUSE_SCHEMAS
 
 # Hash values over which rows with a NULL join key are spread.
 NULL_KEY_SPREAD = 64
@@ -35,47 +33,37 @@ def left_join_non_null(df: DataFrame, dim: DataFrame, key: str, spread: int = NU
     return left.join(right, [key, _NULL_SALT], "left").drop(_NULL_SALT)
 
 
-def area_chain(terminal: DataFrame, location: DataFrame, state: DataFrame, area: DataFrame) -> DataFrame:
-    """id_terminal -> (nm_area, acr_unidade_federativa) through the parent tables."""
-    t = terminal.select("id_terminal", "id_localizacao")
-    loc = location.select("id_localizacao", "id_unidade_federativa")
-    st = state.select("id_unidade_federativa", "acr_unidade_federativa", "id_area")
-    ar = area.select("id_area", "nm_area")
-    chain = left_join_non_null(t, loc, "id_localizacao")
-    chain = left_join_non_null(chain, st, "id_unidade_federativa")
-    chain = left_join_non_null(chain, ar, "id_area")
-    return chain.select("id_terminal", "nm_area", "acr_unidade_federativa")
+def agent_regions(metadata: DataFrame) -> DataFrame:
+    """(agente, acr_unidade_federativa, nm_area): where the terminal lies that events of an
+    agent get when the metadata is loaded into an empty warehouse.
 
-
-def _fresh_load(metadata: DataFrame, spark: SparkSession):
-    empty = {n: spark.createDataFrame([], s) for n, s in WAREHOUSE_SCHEMAS.items()}
-    return plan_metadata_load(metadata, empty)
+    New ids follow the natural keys, so that terminal is the agent's first by name, state and
+    coordinates, and a state's area the first that its rows name. Nothing has to be keyed.
+    """
+    areas = metadata.where(F.col("state").isNotNull() & not_blank("area")).groupBy("state").agg(F.min("area").alias("nm_area"))
+    rows = metadata.select("agente", "idname", "state", clean_decimal("lat").alias("latitude"),
+                           clean_decimal("long").alias("longitude"), clean_scaled_digits("voltlevel").alias("voltage"))
+    first = F.min(F.struct("idname", "state", "latitude", "longitude", "nm_area")).alias("first")
+    return (lookup_join(rows.dropna(), areas, ["state"], "inner").groupBy("agente").agg(first)
+            .select("agente", F.col("first.state").alias("acr_unidade_federativa"), "first.nm_area"))
 
 
-def event_counts_by_hierarchy(spark: SparkSession, metadata: DataFrame, events: DataFrame) -> DataFrame:
-    """Events and links per (area, state, agent) after loading both inputs into an
-    empty warehouse. Each event's terminal is its agent's lowest new terminal id, so
-    events are first counted per agent."""
-    load = _fresh_load(metadata, spark)
+def event_counts_by_hierarchy(metadata: DataFrame, events: DataFrame) -> DataFrame:
+    """Events and links per (area, state, agent) after loading both inputs into an empty
+    warehouse. Events are counted per agent before anything is joined."""
     per_agent = data_rows(events).groupBy("agente").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(not_blank("link_oscilo"), 1)).alias("links"))
-    with_terminal = first_match(per_agent, load.terminal, "agente", "agente", "id_terminal", "id_terminal")
-    chain = area_chain(load.terminal, load.localizacao, load.unidade_federativa, load.area)
-    return (left_join_non_null(with_terminal, chain, "id_terminal")
-            .groupBy("nm_area", "acr_unidade_federativa", "agente")
-            .agg(F.sum("events").alias("events"), F.sum("links").alias("links")))
+    return lookup_join(per_agent, agent_regions(metadata), ["agente"]).select(
+        "nm_area", "acr_unidade_federativa", "agente", "events", "links")
 
 
-def monthly_events_by_area(spark: SparkSession, metadata: DataFrame, events: DataFrame) -> DataFrame:
-    load = _fresh_load(metadata, spark)
+def monthly_events_by_area(metadata: DataFrame, events: DataFrame) -> DataFrame:
+    """Events per (area, month) after the same load."""
     typed = with_types(data_rows(events))
     per_agent_month = typed.groupBy("agente", F.trunc("event_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("events"))
-    with_terminal = first_match(per_agent_month, load.terminal, "agente", "agente", "id_terminal",
-                                "id_terminal")
-    chain = area_chain(load.terminal, load.localizacao, load.unidade_federativa, load.area)
-    return (left_join_non_null(with_terminal, chain, "id_terminal")
+    return (lookup_join(per_agent_month, agent_regions(metadata), ["agente"])
             .groupBy("nm_area", "month").agg(F.sum("events").alias("events")))
 
 
@@ -234,12 +222,12 @@ def validate_metadata_strict(metadata: DataFrame, tables: dict[str, DataFrame])
 
 def event_counts_by_hierarchy_of(spark, root):
     wh = Warehouse(spark, root)
-    return event_counts_by_hierarchy(spark, wh.staged_metadata(), wh.staged_events())
+    return event_counts_by_hierarchy(wh.staged_metadata(), wh.staged_events())
 
 
 def monthly_events_by_area_of(spark, root):
     wh = Warehouse(spark, root)
-    return monthly_events_by_area(spark, wh.staged_metadata(), wh.staged_events())
+    return monthly_events_by_area(wh.staged_metadata(), wh.staged_events())
 
 
 def event_detail_view_of(spark, root):

@@ -176,3 +176,26 @@ def test_reported_metadata_rows_are_quarantined(spark, odd_dir, tmp_path):
     passed = ("loaded", "no_state", "blank_latitude")
     assert written == Counter((r["src_file"], r["src_line"], r["outcome"]) for r in outcomes if r["outcome"] not in passed)
     assert written
+
+
+def test_region_reports_equal_a_full_load(spark, staged, tmp_path):
+    """Both reports against the tables of a load into an empty warehouse."""
+    from gridstage.plans import reports
+    metadata, events = staged
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    jobs.load_all(spark, wh, metadata, events, "load-1")
+    area, state, point, terminal = ({r[0]: r for r in wh.table(n).collect()} for n in TABLES[:4])
+    first = {}
+    for r in sorted(terminal.values(), reverse=True):
+        home = state[point[r["id_localizacao"]]["id_unidade_federativa"]]
+        first[r["agente"]] = (area[home["id_area"]]["nm_area"], home["acr_unidade_federativa"])
+    by_agent, by_month = {}, Counter()
+    for r in data_rows(events).collect():
+        n = by_agent.setdefault((*first.get(r["agente"], (None, None)), r["agente"]), [0, 0])
+        n[0] += 1
+        n[1] += bool(r["link_oscilo"])
+    months = typed_event_log(events).select("src_file", "src_line", F.trunc("event_date", "month").alias("month")).distinct()
+    for r in data_rows(events).join(months, ["src_file", "src_line"]).collect():
+        by_month[first.get(r["agente"], (None,))[0], r["month"]] += 1
+    assert {tuple(r)[:3]: list(r)[3:] for r in reports.event_counts_by_hierarchy(metadata, events).collect()} == by_agent
+    assert {tuple(r)[:2]: r["events"] for r in reports.monthly_events_by_area(metadata, events).collect()} == by_month

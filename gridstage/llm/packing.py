@@ -6,8 +6,8 @@ when filled from the pieces still to be packed. At the end every sequence is dow
 the shortest permitted length that holds its contents, so the lengths are chosen jointly
 by what they cost rather than fixed in advance.
 
-Packing runs inside each input partition, on a bounded number of words at a time: nothing
-is shuffled, and a lost task repeats only its own part.
+Packing runs inside each input partition, on a bounded number of words, pieces and
+characters at a time: nothing is shuffled, and a lost task repeats only its own part.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from gridstage.llm.common import WORD, in_small_batches, table
 LENGTHS = (512, 1024, 2048, 4096)
 # Words packed together: enough that almost every sequence is filled to its end.
 BATCH_WORDS = 2_000_000
+# Pieces and characters that end a batch earlier: many empty texts, or very long words.
+BATCH_PIECES = 250_000
+BATCH_CHARACTERS = 32_000_000
 # Cost of a sequence of n places: n for the places and n * n / ATTENTION for attention.
 ATTENTION = 65_536
 SCHEMA = "sequence_id long, capacity int, position int, doc_id long, piece int, first_char int, words int, text string"
@@ -97,7 +100,13 @@ def pieces(text: str | None, longest: int) -> Iterator[tuple[int, int, str]]:
     yield start, count, text[start:]
 
 
-def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, batch_words: int = BATCH_WORDS) -> DataFrame:
+def pack(
+    documents: DataFrame,
+    lengths: Sequence[int] = LENGTHS,
+    batch_words: int = BATCH_WORDS,
+    batch_pieces: int = BATCH_PIECES,
+    batch_characters: int = BATCH_CHARACTERS,
+) -> DataFrame:
     """One row per piece of each document, with the sequence and position that hold it.
 
     ``documents`` has doc_id and text; other columns are ignored. Lengths and positions
@@ -120,16 +129,17 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, batch_words: in
 
     def pack_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 40
-        rows, words = [], 0
+        rows, words, characters = [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
                 for i, (start, n, piece) in enumerate(pieces(text, lengths[-1])):
                     rows.append((None if pd.isna(doc_id) else int(doc_id), i, start, n, piece))
                     words += n
-                    if words >= batch_words:
+                    characters += len(piece)
+                    if words >= batch_words or len(rows) >= batch_pieces or characters >= batch_characters:
                         frame, number = packed(rows, number)
                         yield frame
-                        rows, words = [], 0
+                        rows, words, characters = [], 0, 0
         if rows:
             yield packed(rows, number)[0]
 

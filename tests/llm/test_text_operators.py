@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -291,3 +292,46 @@ def test_packing_combines_texts_of_middling_size(spark):
     frame = spark.range(130).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 300).alias("text")).coalesce(1)
     rows = packing.pack(frame).groupBy("sequence_id", "capacity").agg(F.sum("words").alias("n")).collect()
     assert sorted((r["capacity"], r["n"]) for r in rows) == [(4096, 3900)] * 10
+
+
+def plain_best_fit(sizes, lengths):
+    """Best fit that looks at every open bin, and fills each trial bin piece by piece."""
+    bins, placed, stamp = [], {}, 0
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    for n, item in enumerate(order):
+        size, later = sizes[item], [sizes[i] for i in order[n + 1:]]
+        open_bins = [b for b in bins if b["capacity"] - b["used"] >= size]
+
+        def cost_per_word(capacity):
+            held = size
+            for other in later:
+                held += other if held + other <= capacity else 0
+            return packing.sequence_cost(min(c for c in lengths if c >= held)) / max(1, held)
+
+        if open_bins:
+            chosen = min(open_bins, key=lambda b: (b["capacity"] - b["used"], -b["stamp"]))
+        else:
+            capacity = min((c for c in sorted(lengths) if c >= size), key=cost_per_word)
+            chosen = {"number": len(bins), "capacity": capacity, "used": 0}
+            bins.append(chosen)
+        placed[item] = (chosen["number"], chosen["used"])
+        stamp += 1
+        chosen["used"] += size
+        chosen["stamp"] = stamp
+    return [placed[i] for i in range(len(sizes))]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_best_fit_equals_the_plain_version(seed):
+    draw = random.Random(seed)
+    sizes = [draw.choice([0, 1, 3, 7, draw.randint(0, 64)]) for _ in range(150)]
+    assert packing.best_fit(sizes, (8, 16, 32, 64)) == plain_best_fit(sizes, (8, 16, 32, 64))
+
+
+def test_packing_ends_batches_of_empty_texts_and_of_long_words(spark):
+    empty = spark.range(0, 5_000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    rows = packing.pack(empty, batch_pieces=1_000).groupBy("sequence_id").count().collect()
+    assert sorted(r["count"] for r in rows) == [1_000] * 5
+    long_words = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10_000).alias("text"))
+    rows = packing.pack(long_words, batch_characters=100_000).groupBy("sequence_id").agg(F.sum(F.length("text")).alias("n")).collect()
+    assert [r["n"] for r in rows] == [100_000] * 4

@@ -16,9 +16,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Spark's own. A batch is held in the JVM, in Arrow and in Python at once.
 BATCH_SETTING, SPARK_BATCH, TEXT_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
-# Parts in which the rows of one label are ranked.
-PARTS = 64
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -70,17 +67,22 @@ def uniform(*columns: Column) -> Column:
 
 def shared_out(ids: DataFrame, label: str, rows: int) -> DataFrame:
     """At most ``rows`` of ``ids`` (doc_id and a label), chosen by hash: an equal share for
-    every label, so that rare ones are not crowded out, and what they leave for the others."""
+    every label, so that rare ones are not crowded out, and what they leave for the others.
+
+    Only ids whose hash is low enough to be chosen are ranked, about four times ``rows``
+    however many there are. Repeated ids count once.
+    """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    share = max(1, rows // max(1, ids.select(label).distinct().count()))
-    # The first of each part hold the first of all, and no task ranks a whole label.
-    shares = ids.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS)))
-    for keys in ([label, "part"], [label]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        shares = shares.withColumn("place", place).where(F.col("place") <= share).drop("place")
-    first = ids.orderBy(*order).limit(rows).withColumn("extra", F.lit(1))
-    both = shares.drop("part").withColumn("extra", F.lit(0)).unionByName(first)
-    return both.groupBy("doc_id", label).agg(F.min("extra").alias("extra")).orderBy("extra", *order).limit(rows).drop("extra")
+    # One row for each label.
+    sizes = ids.groupBy(label).agg(F.approx_count_distinct("doc_id").alias("size"))
+    labels, total = sizes.agg(F.count("*"), F.sum("size")).first()
+    share = max(1, rows // max(1, labels))
+    # Twice what is wanted, as sizes are estimates and hashes are not quite even.
+    reach = F.greatest((2 * share + 100) / F.col("size"), F.lit((2 * rows + 100) / max(1, total or 0)))
+    low = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5 <= reach
+    near = ids.join(F.broadcast(sizes), label).where(low).select("doc_id", label).distinct()
+    place = F.row_number().over(Window.partitionBy(label).orderBy(*order))
+    return near.withColumn("extra", place > share).orderBy("extra", *order).limit(rows).drop("extra")
 
 
 def labelled_sample(ids: DataFrame, documents: DataFrame, label: str, rows: int) -> DataFrame:

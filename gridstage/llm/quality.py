@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstage.llm.characters import MARK, mixed, tokens
@@ -22,6 +22,8 @@ from gridstage.llm.common import in_small_batches, labelled_sample, saved, table
 BITS = 18
 # Labelled texts that the model is fitted on, at most.
 FIT_ROWS = 12_000
+# N-grams of those texts, at most, half for each label: the fit takes about 40 bytes for each.
+FIT_NGRAMS = 16_000_000
 
 
 class QualityModel(NamedTuple):
@@ -112,9 +114,10 @@ def fit_model(rows: list[tuple[bool, np.ndarray]], rounds: int = 12, seed: int =
     return QualityModel(weights * ratio, ratio**2, bias, *fit_score(reached, good))
 
 
-def learn_quality(labelled: DataFrame, documents: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on at most ``fit_rows`` labelled texts. N-grams are counted where the texts are;
-    one task gets them and returns the weights. ``labelled`` has doc_id and quality."""
+def learn_quality(labelled: DataFrame, documents: DataFrame, fit_rows: int = FIT_ROWS, fit_ngrams: int = FIT_NGRAMS) -> QualityModel:
+    """Fit on at most ``fit_rows`` labelled texts, fewer if they hold more than ``fit_ngrams``
+    n-grams. These are counted where the texts are; one task gets them and returns the
+    weights. ``labelled`` has doc_id and quality."""
     schema = "quality int, buckets array<int>"
 
     def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,8 +138,10 @@ def learn_quality(labelled: DataFrame, documents: DataFrame, fit_rows: int = FIT
 
     known = labelled.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     sample = labelled_sample(known, documents, "quality", fit_rows)
+    by_hash = Window.partitionBy("quality").orderBy(F.xxhash64("buckets")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = sample.mapInPandas(counted, schema).withColumn("so_far", F.sum(F.size("buckets")).over(by_hash))
     row = saved(
-        sample.mapInPandas(counted, schema).coalesce(1)
+        so_far.where(F.col("so_far") <= fit_ngrams // 2).drop("so_far").coalesce(1)
         .mapInPandas(fitted, "weights binary, squares binary, bias double, slope double, offset double")
     ).first()
     if row is None:

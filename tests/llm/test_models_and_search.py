@@ -2,6 +2,7 @@
 and the whole pipeline."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -133,3 +134,88 @@ def test_rare_labels_keep_their_share_of_a_sample(spark):
     got = dict(map(tuple, taken))
     assert got["a"] == 5 and got["b"] >= 30 and got["c"] >= 30 and sum(got.values()) == 90
     assert shared_out(ids, "lang", 9_000).count() == 5_000
+
+
+def test_sample_equals_ranking_every_row(spark):
+    ids = spark.range(20_000).select(
+        (F.col("id") % 15_000).alias("doc_id"), F.when(F.col("id") % 15_000 % 50 == 0, "rare").otherwise("common").alias("lang")
+    )
+    ranked = [(r["lang"], r["doc_id"]) for r in ids.distinct().orderBy(F.xxhash64("doc_id")).collect()]
+    rare, common = ([i for lang, i in ranked if lang == name] for name in ("rare", "common"))
+    assert {r["doc_id"] for r in shared_out(ids, "lang", 1_000).collect()} == {*rare[:300], *common[:700]}
+
+
+def test_fit_is_bounded_by_ngrams(spark):
+    """Invented texts of thousands of different words, far more than the fit may hold."""
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(3_000)), lambda i: F.concat(F.lit("w"), F.hash("doc_id", i).cast("string"))))
+    mark = F.when(F.col("doc_id") % 2 == 1, " good good good").otherwise(" bad bad bad")
+    texts = spark.range(60).withColumnRenamed("id", "doc_id").withColumn("text", F.concat(words, mark))
+    labels = texts.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = quality.learn_quality(labels, texts, fit_ngrams=200_000)
+    few = quality.learn_quality(labels, texts, fit_ngrams=2)
+    assert np.count_nonzero(model.weights) and not np.count_nonzero(few.weights)
+
+
+def test_hinge_model_reaches_the_optimum():
+    """The dual optimum found by many small projected gradient steps over all rows."""
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(40, 6)) * (draw.random((40, 6)) < 0.7)
+    y = np.where(x[:, 0] + 0.5 * draw.normal(size=40) > 0, 1.0, -1.0)
+    cost = np.where(y > 0, 1.0, 0.5)
+    signed = np.column_stack([x, np.ones(40)]) * y[:, None]
+    dual = np.zeros(40)
+    for _ in range(100_000):
+        dual = np.clip(dual - 0.005 * (signed @ (signed.T @ dual) - 1), 0, cost)
+    rows, columns = np.nonzero(x)
+    starts = np.searchsorted(rows, np.arange(41))
+    weights, bias = quality.fit_hinge(starts, columns, x[rows, columns], y, cost, rounds=3_000, seed=1)
+    assert np.allclose([*weights[:6], bias], signed.T @ dual, atol=1e-3)
+
+
+def test_language_scores_equal_a_plain_backoff(spark):
+    """Known words by their log frequency, others by the mean over their longest known n-grams."""
+    texts = {"aa": ["river stone river", "stone bridge rivers bridge"], "bb": ["fluss stein fluss", "stein bruecke fluesse bruecke"]}
+    rows = [(i, t, lang) for i, (lang, t) in enumerate((lang, t) for lang, ts in texts.items() for t in ts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(frame, frame)
+    grams = lambda word, n: [word[i : i + n] for i in range(len(word) - n + 1)] if n else [word]
+    logs = []
+    for n in range(language.NGRAM + 1):
+        counts = [Counter(g for t in ts for w in t.split() for g in grams(w, n)) for ts in texts.values()]
+        known = [g for g in set().union(*counts) if max(c[g] for c in counts) >= 2]
+        sizes = [sum(c.values()) + 0.5 * (len(known) + 1) for c in counts]
+        logs.append({g: np.log([(c[g] + 0.5) / size for c, size in zip(counts, sizes)]) for g in known})
+    asked = ["river bridges", "steinfluss", "stone stein qqq", "qqq"]
+    for text, got in zip(asked, language.log_likelihoods(model, asked)[0]):
+        expected = np.zeros(2)
+        for word in text.split():
+            for n in (0, *range(language.NGRAM, 0, -1)):
+                if found := [logs[n][g] for g in grams(word, n) if g in logs[n]]:
+                    expected += np.mean(found, axis=0)
+                    break
+        assert np.allclose(got, expected, atol=1e-4)
+
+
+def test_empty_tables_give_no_rows(spark):
+    texts = spark.createDataFrame([], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    vectors = spark.createDataFrame([], "id long, vector array<double>")
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert quality.score_quality(texts, quality.learn_quality(labels, texts)).count() == 0
+    assert language.with_language(texts, language.learn_languages(texts, texts)).count() == 0
+    assert topk.top_k(vectors, vectors, 3).count() == 0
+    assert neighbours.nearest_neighbours(vectors, vectors, 3).count() == 0
+    assert chat.rotate_perspectives(turns).count() == 0
+
+
+def test_neighbours_are_found_over_several_blocks(spark):
+    """Points around 40 centres in eight blocks; each block's graph has to lead to them."""
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(40, 16))
+    vectors = centres[draw.integers(0, 40, 4_000)] + 0.5 * draw.normal(size=(4_000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    got = by_query(neighbours.nearest_neighbours(frame, frame.where("id % 20 = 0"), 10, block_rows=500))
+    good = dict(enumerate(vectors))
+    recall = [len({i for i, _ in got[q]} & {i for i, _ in leaders(good, q, 10, np.dot)}) / 10 for q in range(0, 4_000, 20)]
+    assert np.mean(recall) > 0.9

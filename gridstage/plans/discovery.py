@@ -7,14 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstage.functions.geo import EARTH_KM, distance_km
 from gridstage.functions.text import not_blank, strip_space
 from gridstage.model import METADATA_FILE_COLUMNS, TABLES
 from gridstage.operators.materialize import Scratch
 from gridstage.plans.staging import data_rows
 from gridstage.sources.warehouse import Warehouse
 
-EARTH_KM = 6371.0
-
 
 # -- references ---------------------------------------------------------------------------
 
@@ -157,8 +156,7 @@ def nearby_points(localizacao: DataFrame, max_km: float = 5.0) -> DataFrame:
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
     a, b = around.alias("a"), points.alias("b")
-    half = lambda c: F.pow(F.sin((F.col(f"a.{c}") - F.col(f"b.{c}")) / 2), 2)
-    distance = 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), half("lat") + F.cos("a.lat") * F.cos("b.lat") * half("long"))))
+    distance = distance_km(F.col("a.lat"), F.col("a.long"), F.col("b.lat"), F.col("b.long"))
     on = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in "xyz"]
     return a.join(b, [*on, F.col("a.id_localizacao") < F.col("b.id_localizacao"), distance < max_km]).select(
         F.col("a.id_localizacao").alias("id_a"), F.col("b.id_localizacao").alias("id_b"), distance.alias("distance_km"))

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridstage.functions.geo import distance_km
 from gridstage.functions.text import clean_decimal, clean_scaled_digits
 from gridstage.operators.keys import assign_dense_ids, max_id
 from gridstage.operators.lookups import lookup_join
@@ -54,6 +55,28 @@ def build_terminal_history(spark: SparkSession, metadata: DataFrame, folder: str
     return spark.read.parquet(f"{folder}/terminal_history")
 
 
+def terminal_moves(history: DataFrame) -> DataFrame:
+    """How each terminal's position changed over its versions: (agente, nm_terminal, versions,
+    moves, total_km, longest_km, last_moved_at). A new version at the same point is no move; a
+    terminal that never moved has 0 moves and km and no last_moved_at.
+
+    Long moves of one terminal point to a name used for two devices or to a wrong coordinate.
+    """
+    order = Window.partitionBy(*TERMINAL).orderBy("valid_from")
+    place = F.struct("latitude", "longitude")
+    before = F.lag(place).over(order)
+    steps = history.withColumn("before", before).withColumn("moved", F.col("before").isNotNull() & (F.col("before") != place))
+    km = distance_km(*[F.radians(c) for c in ("before.latitude", "before.longitude", "latitude", "longitude")])
+    km = F.when(F.col("moved"), km).otherwise(0.0)
+    return steps.groupBy(*TERMINAL).agg(
+        F.count("*").alias("versions"), F.count_if("moved").alias("moves"), F.sum(km).alias("total_km"),
+        F.max(km).alias("longest_km"), F.max(F.when(F.col("moved"), F.col("valid_from"))).alias("last_moved_at"))
+
+
+def terminal_moves_of(spark: SparkSession, folder: str) -> DataFrame:
+    return terminal_moves(terminal_versions(dated_rows(Warehouse(spark, folder).raw("metadados_datados"))[0]))
+
+
 def event_terminal_in_force(tables: dict[str, DataFrame], instants: DataFrame, history: DataFrame) -> DataFrame:
     """Each event with the version of its terminal that held when it started: (id_evento,
     nm_terminal, agente, inicio_utc, valid_from, tensao_base, latitude, longitude, state).

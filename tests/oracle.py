@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["eventos_raw", "metadados_raw", "linhas_arquivo", "area", "unidade_federativa",
-          "localizacao", "terminal", "evento", "evento_sp", "evento_og", "evento_cf", "evento_instante"]
+          "localizacao", "terminal", "evento", "evento_sp", "evento_og", "evento_cf", "evento_instante",
+          "metadados_datados", "eventos_entregas"]
 
 
 def data_dir(sf: str) -> str:

@@ -52,6 +52,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
             raise RuntimeError(f"cannot move {source} to {target}")
 
 
+def swap_folders(spark: SparkSession, folders: list[str], table: str, new: str, old: str) -> None:
+    """Put the partition folders found under ``new`` in place of those of a table, which move
+    under ``old``. A named folder that ``new`` lacks has no rows left and only moves. Stopped at
+    any point, the same call finishes the rest."""
+    for folder in folders:
+        current, fresh, kept = (f"{base}/{folder}" for base in (table, new, old))
+        published = f"{new}/_published/{folder}"
+        emptied = not path_exists(spark, fresh) and not path_exists(spark, published)
+        if (emptied or path_exists(spark, fresh)) and not path_exists(spark, kept):
+            rename(spark, current, kept)
+        if path_exists(spark, fresh):
+            touch(spark, published)
+            rename(spark, fresh, current)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name with the schema's types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -154,18 +169,9 @@ class Warehouse:
         return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 
     def swap_segments(self, name: str, segments: list[str], new: str, old: str) -> None:
-        """Put the segments found in folder ``new`` in place of those of a table, which move to
-        folder ``old``. A named segment that ``new`` lacks has no rows left and only moves.
-        Stopped at any point, the same call finishes the rest."""
-        for segment in segments:
-            folder = f"{SEGMENT_COLUMN}={segment}"
-            current, fresh, kept = (f"{base}/{folder}" for base in (self.path(name), new, old))
-            emptied = not path_exists(self.spark, fresh) and not path_exists(self.spark, f"{new}/_published/{segment}")
-            if (emptied or path_exists(self.spark, fresh)) and not path_exists(self.spark, kept):
-                rename(self.spark, current, kept)
-            if path_exists(self.spark, fresh):
-                touch(self.spark, f"{new}/_published/{segment}")
-                rename(self.spark, fresh, current)
+        """Put the segments found in folder ``new`` in place of those of a table (see
+        ``swap_folders``)."""
+        swap_folders(self.spark, [f"{SEGMENT_COLUMN}={s}" for s in segments], self.path(name), new, old)
 
     def copy_from(self, source: "Warehouse", names: list[str], load_id: str = "initial") -> None:
         """Create segmented tables here from another warehouse's tables."""

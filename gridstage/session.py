@@ -28,6 +28,9 @@ def recommended_conf(input_bytes: int | None = None) -> dict[str, str]:
         "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
         # Partial aggregation must stay on: hot keys collapse before the shuffle.
         "spark.sql.execution.useObjectHashAggregateExec": "true",
+        # Streams that remember every key keep them on disk, not in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if input_bytes is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))

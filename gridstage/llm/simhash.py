@@ -75,7 +75,9 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     found = keyed.withColumnRenamed("fingerprint", "b")
     same = (probes["half"] == found["half"]) & (probes["value"] == found["value"])
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return probes.join(found, same & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark takes the probes for as small as the fingerprints, 66 times too small, and would
+    # broadcast them.
+    return probes.hint("merge").join(found, same & (F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def rooted(prints: DataFrame, max_bits: int) -> DataFrame:

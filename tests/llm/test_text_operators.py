@@ -335,3 +335,10 @@ def test_packing_ends_batches_of_empty_texts_and_of_long_words(spark):
     long_words = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10_000).alias("text"))
     rows = packing.pack(long_words, batch_characters=100_000).groupBy("sequence_id").agg(F.sum(F.length("text")).alias("n")).collect()
     assert [r["n"] for r in rows] == [100_000] * 4
+
+
+def test_fingerprint_search_broadcasts_no_probes(spark):
+    prints = spark.range(0, 4000, 1).select(F.xxhash64("id").alias("fingerprint"))
+    near = simhash.near_fingerprints(prints.distinct(), 3)
+    near.collect()
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()

@@ -28,6 +28,15 @@ def test_salted_join_equals_broadcast_join(spark, how):
     assert sorted_rows(lookup_join(rows, names, ["k"], how, max_broadcast_rows=0)) == wanted
 
 
+def test_large_lookup_table_is_neither_repeated_nor_broadcast(spark):
+    rows = spark.range(500).select((F.col("id") % 90).alias("k"))
+    names = spark.range(70).select(F.col("id").alias("k"), F.lit(True).alias("known")).distinct()
+    joined = lookup_join(rows, names, ["k"], max_broadcast_rows=0)
+    assert joined.where("known").count() == sum(i % 90 < 70 for i in range(500))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Broadcast" not in plan
+
+
 def test_equal_rows_are_spread(spark):
     rows = spark.range(0, 800, 1, 8).select(F.lit("hot").alias("k"), F.lit(1).alias("v"))
     assert rows.select(row_salt(rows, 32).alias("salt")).distinct().count() > 4

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstage.functions.geo import EARTH_KM, distance_km
@@ -17,13 +17,15 @@ from gridstage.sources.warehouse import Warehouse
 
 # -- references ---------------------------------------------------------------------------
 
-def column_values(tables: dict[str, DataFrame]) -> DataFrame:
+def column_values(tables: dict[str, DataFrame], places: list[tuple[str, str]]) -> DataFrame:
     """(kind, value, place, rows): how many rows of each column hold each value. ``place`` is
-    the table and column, ``kind`` the column's type."""
+    the position of table and column in ``places``, ``kind`` the first column of its type."""
+    first: dict[str, int] = {}
+
     def cell(table: str, name: str, kind: str) -> Column:
         value = F.col(name) + 0.0 if kind == "double" else F.col(name)  # -0.0 equals 0.0
-        place = F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"))
-        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), place.alias("place"))
+        place = places.index((table, name))
+        return F.struct(F.lit(first.setdefault(kind, place)).alias("kind"), value.cast("string").alias("value"), F.lit(place).alias("place"))
 
     cells = [rows.select(F.explode(F.array(*[cell(table, *column) for column in rows.dtypes])).alias("c")) for table, rows in tables.items()]
     return reduce(DataFrame.unionByName, cells).select("c.*").where("value is not null").groupBy("kind", "value", "place").agg(F.count("*").alias("rows"))
@@ -34,22 +36,27 @@ def discover_references(tables: dict[str, DataFrame], max_missing: float = 0.05)
     rows with a value hold one that the other column has too: (table_name, column_name,
     parent_table, parent_column, rows, missing_rows, values_found, parent_values).
 
-    Every value meets the columns that hold it once. Values held by the same columns are added
-    up before pairs are formed, so the number of pairs depends on the columns, not on the data.
+    Every value meets the columns that hold it once, as bits of a few numbers. Values held by the
+    same columns are added up before pairs are formed, so the number of pairs depends on the
+    columns, not on the data.
     """
-    holders = column_values(tables).groupBy("kind", "value").agg(F.array_sort(F.collect_list(F.struct("place", "rows"))).alias("held"))
-    each = F.posexplode(F.transform("held", lambda h: h["rows"])).alias("at", "rows")
-    sets = (holders.select(F.transform("held", lambda h: h["place"]).alias("places"), each)
-            .groupBy("places", "at").agg(F.sum("rows").alias("rows"), F.count("*").alias("n"))
-            .select(F.col("places")[F.col("at")].alias("place"), "places", "rows", "n"))
+    places = [(table, column) for table, rows in tables.items() for column in rows.columns]
+    holders = [f"holders_{i}" for i in range(-(-len(places) // 64))]
+    bit = lambda i: F.when(F.floor(F.col("place") / 64) == i, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place") % 64)).otherwise(F.lit(0).cast("long"))
+    same = Window.partitionBy("kind", "value")
+    sets = (column_values(tables, places).select("place", "rows", *[F.bit_or(bit(i)).over(same).alias(h) for i, h in enumerate(holders)])
+            .groupBy("place", *holders).agg(F.sum("rows").alias("rows"), F.count("*").alias("n"))).checkpoint()
     # From here on there are a few rows for each column.
+    held = [F.when(F.call_function("getbit", F.col(holders[i // 64]), F.lit(i % 64)) == 1, F.lit(i)) for i in range(len(places))]
     columns = sets.groupBy("place").agg(F.sum("rows").alias("rows"), F.sum("n").alias("n"))
-    pairs = (sets.select("place", "rows", "n", F.explode("places").alias("parent")).where("place != parent")
+    pairs = (sets.select("place", "rows", "n", F.explode(F.array_compact(F.array(*held))).alias("parent")).where("place != parent")
              .groupBy("place", "parent").agg(F.sum("rows").alias("found_rows"), F.sum("n").alias("values_found")))
     parents = columns.select(F.col("place").alias("parent"), F.col("n").alias("parent_values"))
+    names = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in places])
     return (pairs.join(columns.drop("n"), "place").join(parents, "parent")
             .withColumn("missing_rows", F.col("rows") - F.col("found_rows"))
             .where(F.col("missing_rows") <= max_missing * F.col("rows"))
+            .withColumn("place", names[F.col("place")]).withColumn("parent", names[F.col("parent")])
             .select("place.*", F.col("parent.table_name").alias("parent_table"), F.col("parent.column_name").alias("parent_column"),
                     "rows", "missing_rows", "values_found", "parent_values"))
 

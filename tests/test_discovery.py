@@ -55,6 +55,11 @@ def test_keys_of_small_tables(spark):
     assert discovery.smallest_keys(table.limit(0)) == set()
 
 
+def test_references_gather_no_lists_of_columns(spark, odd_dir):
+    found = discovery.discover_references({"terminal": Warehouse(spark, odd_dir).table("terminal")})
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

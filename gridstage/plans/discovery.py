@@ -63,6 +63,12 @@ def discover_references(tables: dict[str, DataFrame], max_missing: float = 0.05)
 
 # -- unique keys --------------------------------------------------------------------------
 
+# Rows of a large table that are compared before all are.
+FIRST_ROWS = 100_000
+# Shared hashes that are looked up for each set of columns.
+WITNESSES = 1000
+
+
 def _hitting(sets: set[frozenset[str]], columns: frozenset[str]) -> set[frozenset[str]]:
     """The smallest sets of columns that none of ``sets`` contains."""
     found: set[frozenset[str]] = {frozenset()}
@@ -73,42 +79,66 @@ def _hitting(sets: set[frozenset[str]], columns: frozenset[str]) -> set[frozense
     return found
 
 
-def smallest_keys(rows: DataFrame) -> set[frozenset[str]]:
-    """All smallest sets of columns in which no two different rows agree, NULLs equal.
+def _agreements(rows: DataFrame, candidates: list[frozenset[str]]) -> set[frozenset[str]]:
+    """Sets of columns in which two different rows agree, at least one that contains a candidate
+    if there are any.
+
+    Only hashes of the candidates are shuffled. Some that several rows share are looked up, and
+    the rows behind them compared in full; all are if those rows only had the same hash.
+    """
+    hashes = F.array(*[F.xxhash64(*[e for c in rows.columns if c in chosen for e in (F.isnull(c), F.col(c))]) for chosen in candidates])
+    shared = rows.select(F.posexplode(hashes).alias("candidate", "hash")).groupBy("candidate", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    some = shared.withColumn("place", F.row_number().over(Window.partitionBy("candidate").orderBy("hash"))).where(F.col("place") <= WITNESSES).drop("place")
+    some = some.checkpoint()
+    if some.isEmpty():
+        return set()
+    masked = F.array(*[F.struct(*[F.when(F.lit(c in chosen), F.col(c)).alias(c) for c in rows.columns]) for chosen in candidates])
+    same = F.filter(F.array(*[F.when(F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in rows.columns]), lambda c: c.isNotNull())
+    met = rows.select(F.struct(*rows.columns).alias("row"), masked.alias("keys"), F.posexplode(hashes).alias("candidate", "hash"))
+    for wanted in (F.broadcast(some), shared.hint("merge")):
+        alike = (met.join(wanted, ["candidate", "hash"]).groupBy("candidate", F.col("keys")[F.col("candidate")].alias("key"))
+                 .agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a != b"))
+        if found := {frozenset(r[0]) for r in alike.select(same).distinct().collect()}:
+            return found
+    return set()
+
+
+def largest_agreements(rows: DataFrame, agreed: set[frozenset[str]] = frozenset({frozenset()})) -> set[frozenset[str]]:
+    """The largest sets of columns in which two different rows agree, NULLs equal. ``agreed``
+    are sets known to be among them or smaller.
 
     Two rows that agree in some columns show that no set of just these columns is a key. Each
     round takes the smallest sets that nothing known rules out and looks for such rows in all of
-    them at once; what they agree in rules out more. The sets left over when no such rows are
-    found are all the keys. The driver only sees sets of columns.
+    them at once; what they agree in rules out more. The driver only sees sets of columns.
     """
-    columns = frozenset(rows.columns)
-    agreed: set[frozenset[str]] = {frozenset()}
-    if rows.isEmpty():
-        return set()
-    while True:
-        candidates = sorted(_hitting(agreed, columns), key=sorted)
-        masked = F.array(*[F.struct(*[F.when(F.lit(c in chosen), F.col(c)).alias(c) for c in rows.columns]) for chosen in candidates])
-        whole = F.struct(*rows.columns)
-        alike = (rows.select(whole.alias("row"), F.posexplode(masked).alias("candidate", "key"))
-                 .groupBy("candidate", "key").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a != b"))
-        same = F.filter(F.array(*[F.when(F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in rows.columns]), lambda c: c.isNotNull())
-        found = {frozenset(r[0]) for r in alike.select(same).distinct().collect()}
-        if not found:
-            return set(candidates)
-        agreed |= found
+    while found := _agreements(rows, sorted(_hitting(agreed, frozenset(rows.columns)), key=sorted)):
+        agreed = agreed | found
         agreed = {a for a in agreed if not any(a < b for b in agreed)}
+    return agreed
+
+
+def smallest_keys(rows: DataFrame, agreed: set[frozenset[str]] = frozenset({frozenset()})) -> set[frozenset[str]]:
+    """All smallest sets of columns in which no two different rows agree, NULLs equal: those
+    that no agreement rules out (see ``largest_agreements``)."""
+    return set() if rows.isEmpty() else _hitting(largest_agreements(rows, agreed), frozenset(rows.columns))
 
 
 def discover_unique_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Every smallest key of each table: (table_name, key_columns, has_null), the columns in
-    table order. Equal rows count as one; an empty table has no keys."""
+    table order. Equal rows count as one; an empty table has no keys.
+
+    What some rows of a large table agree in holds for all of it, so most sets are ruled out
+    before all rows are compared."""
     result, scratch = [], Scratch(spark, "keys")
     for name, table in tables.items():
         rows = scratch.write(table.distinct())
-        nulls = rows.agg(*[F.max(F.col(c).isNull()).alias(c) for c in rows.columns]).first()
-        for key in smallest_keys(rows):
+        size, *nulls = rows.agg(F.count("*"), *[F.max(F.col(c).isNull()) for c in rows.columns]).first()
+        known = {frozenset()}
+        if size > 2 * FIRST_ROWS:
+            known = largest_agreements(scratch.write(rows.sample(FIRST_ROWS / size, seed=1)))
+        for key in smallest_keys(rows, known):
             ordered = [c for c in rows.columns if c in key]
-            result.append((name, ",".join(ordered), any(nulls[c] for c in ordered)))
+            result.append((name, ",".join(ordered), any(n for c, n in zip(rows.columns, nulls) if c in key)))
     scratch.close()
     return spark.createDataFrame(result, "table_name string, key_columns string, has_null boolean")
 

@@ -55,6 +55,15 @@ def test_keys_of_small_tables(spark):
     assert discovery.smallest_keys(table.limit(0)) == set()
 
 
+def test_keys_do_not_depend_on_the_rows_compared_first(spark, monkeypatch):
+    # Only the last two rows agree in a and b.
+    rows = [(i, i % 7, i // 7) for i in range(60)] + [(100, 1, 50), (100, 1, 51)]
+    monkeypatch.setattr(discovery, "FIRST_ROWS", 20)
+    monkeypatch.setattr(discovery, "WITNESSES", 1)
+    found = discovery.discover_unique_keys(spark, {"t": spark.createDataFrame(rows * 2, "a int, b int, c int")})
+    assert {r["key_columns"] for r in found.collect()} == {",".join(sorted(k)) for k in all_smallest_keys(rows, "abc")}
+
+
 def test_references_gather_no_lists_of_columns(spark, odd_dir):
     found = discovery.discover_references({"terminal": Warehouse(spark, odd_dir).table("terminal")})
     assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 from gridstage.functions.text import strip_space
 
 MS_PER_DAY = 86_400_000
-_CLOCK = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})[.:]([0-9]{3})$"
+_CLOCK = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.:][0-9]{3}$"
 _DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{2})$"
 
 
 def parse_event_date(c: Column | str) -> Column:
     """'dd/MM/yy' with the year read as 2000 + yy; NULL when it does not exist."""
-    t = strip_space(F.col(c) if isinstance(c, str) else c)
-    return F.when(t.rlike(_DATE), F.try_to_date(t, "dd/MM/yy"))
+    return date_from_text(strip_space(F.col(c) if isinstance(c, str) else c))
+
+
+def date_from_text(t: Column) -> Column:
+    """The date of a stripped 'dd/MM/yy' text, put in ISO order, which Spark casts fastest."""
+    iso = F.concat(F.lit("20"), t.substr(7, 2), F.lit("-"), t.substr(4, 2), F.lit("-"), t.substr(1, 2))
+    return F.when(t.rlike(_DATE), iso.try_cast("date"))
 
 
 def clock_millis(c: Column | str) -> Column:
@@ -28,17 +33,14 @@ def clock_millis(c: Column | str) -> Column:
 
     A trailing '*' (previous-day marker) must be removed by the caller first.
     """
-    t = strip_space(F.col(c) if isinstance(c, str) else c)
-    return clock_from_parts(t, F.split(t, "[:.]"))
+    return clock_from_text(strip_space(F.col(c) if isinstance(c, str) else c))
 
 
-def clock_from_parts(t: Column, parts: Column) -> Column:
-    """Clock milliseconds from a stripped clock text and its split into [:.] parts."""
-    h, m, s = (parts.getItem(i).try_cast("int") for i in range(3))
-    ms = parts.getItem(3).try_cast("int")
-    ok = t.rlike(_CLOCK)
-    value = ((h * 60 + m) * 60 + s).cast("long") * 1000 + ms
-    return F.when(ok & (h <= 23) & (m <= 59) & (s <= 59), value)
+def clock_from_text(t: Column) -> Column:
+    """Clock milliseconds of a stripped clock text, read as one number HHmmssSSS."""
+    digits = F.translate(t, ":.", "").try_cast("long")
+    hours, minutes = F.floor(digits / 10_000_000), F.floor(digits / 100_000) % 100
+    return F.when(t.rlike(_CLOCK), (hours * 60 + minutes) * 60_000 + digits % 100_000)
 
 
 def local_clock_parts(c: Column | str) -> tuple[Column, Column]:
@@ -47,7 +49,7 @@ def local_clock_parts(c: Column | str) -> tuple[Column, Column]:
     t = strip_space(F.col(c) if isinstance(c, str) else c)
     starred = t.endswith("*")
     bare = F.regexp_replace(t, r"\*$", "")
-    return clock_from_parts(bare, F.split(bare, "[:.]")), starred
+    return clock_from_text(bare), starred
 
 
 def epoch_millis(date_col: Column, clock_ms: Column) -> Column:

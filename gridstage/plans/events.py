@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstage.functions.temporal import (
-    MS_PER_DAY, clock_from_parts, clock_millis, epoch_millis, local_clock_parts,
+    MS_PER_DAY, clock_from_text, clock_millis, date_from_text, epoch_millis, local_clock_parts,
     millis_to_timestamp_ntz,
 )
 from gridstage.functions.text import not_blank, parse_decimal_mark_text, parse_int_text, strip_space
@@ -28,25 +28,20 @@ MS_PER_HOUR = 3_600_000
 def with_types(rows: DataFrame) -> DataFrame:
     """Add event_date, utc_ms, local_ms, start_utc, start_local, tr_ms, angle.
 
-    Built as successive projections (stripped text, then split clock parts, then
-    values) so that every intermediate is computed once per row.
+    Built as successive projections (stripped text, then dates and clocks, then instants)
+    so that every intermediate is computed once per row.
     """
     stripped = rows.select(
         "*",
         strip_space("data_evento").alias("_d"),
         strip_space("inicio_utc").alias("_u"),
         strip_space("inicio_bsb").alias("_l0"))
-    split = stripped.select(
+    clocks = stripped.select(
         "*",
-        F.when(F.col("_d").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"),
-               F.try_to_date(F.col("_d"), "dd/MM/yy")).alias("event_date"),
-        F.split("_u", "[:.]").alias("_up"),
-        F.regexp_replace("_l0", r"\*$", "").alias("_l"),
+        date_from_text(F.col("_d")).alias("event_date"),
+        clock_from_text(F.col("_u")).alias("_uc"),
+        clock_from_text(F.regexp_replace("_l0", r"\*$", "")).alias("_lc"),
         F.col("_l0").endswith("*").alias("_star"))
-    clocks = split.select(
-        "*",
-        clock_from_parts(F.col("_u"), F.col("_up")).alias("_uc"),
-        clock_from_parts(F.col("_l"), F.split("_l", "[:.]")).alias("_lc"))
     local_date = F.when(F.col("_star"), F.date_sub("event_date", 1)).otherwise(F.col("event_date"))
     instants = clocks.select(
         "*",
@@ -57,7 +52,7 @@ def with_types(rows: DataFrame) -> DataFrame:
             .withColumn("start_local", millis_to_timestamp_ntz(F.col("local_ms")))
             .withColumn("tr_ms", parse_int_text("tr_ms"))
             .withColumn("angle", parse_decimal_mark_text("variacao_defasagem"))
-            .drop("_d", "_u", "_l0", "_up", "_l", "_star", "_uc", "_lc"))
+            .drop("_d", "_u", "_l0", "_star", "_uc", "_lc"))
 
 
 def typed_event_log(events: DataFrame) -> DataFrame:
@@ -75,12 +70,13 @@ def observations(events: DataFrame) -> DataFrame:
 
 
 def _instants(events: DataFrame) -> DataFrame:
-    """(utc_ms, agente, n): observations per start instant and agent, materialised
-    because every instant-based job reads it more than once."""
-    obs = with_types(distinct_lines(data_rows(events), _TYPED_INPUT))
-    return (obs.where(F.col("utc_ms").isNotNull())
-            .groupBy("utc_ms", "agente").agg(F.count(F.lit(1)).alias("n"))
-            .checkpoint(eager=True))
+    """(utc_ms, agente, n): observations per start instant and agent. Those without an
+    instant are kept, one row per agent: a filter here would parse every row twice."""
+    stripped = data_rows(events).select(
+        "src_file", "src_line", "agente", strip_space("data_evento").alias("_d"), strip_space("inicio_utc").alias("_u"))
+    start = epoch_millis(date_from_text(F.col("_d")), clock_from_text(F.col("_u")))
+    lines = distinct_lines(stripped.withColumn("utc_ms", start), ["agente", "utc_ms"])
+    return lines.groupBy("utc_ms", "agente").agg(F.count(F.lit(1)).alias("n"))
 
 
 def fill_continuation_rows(events: DataFrame) -> DataFrame:
@@ -150,35 +146,33 @@ def match_cross_agent_events(events: DataFrame, window_ms: int = 1000) -> DataFr
 def incident_clusters(events: DataFrame, gap_ms: int = 2000, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Runs of start instants (all agents) with no gap over ``gap_ms``.
 
-    Works on distinct instants, ordered inside fixed time buckets (an hour by default)
-    with a carry from earlier buckets (one small row per bucket), so neither a hot
-    instant, a hot day nor the global order lands in one task: a bucket holds at most
-    ``bucket_ms`` distinct instants.
+    Works on one row per instant and agent, ordered inside fixed time buckets (an hour by
+    default). Runs inside a bucket are found first; what a bucket carries on from earlier
+    ones comes from one small row per bucket. So neither a hot instant, a hot day nor the
+    global order lands in one task.
     """
-    pairs = _instants(events)
-    instants = (pairs.groupBy("utc_ms").agg(F.sum("n").alias("n"))
-                .withColumn("_bucket", F.floor(F.col("utc_ms") / bucket_ms)))
-    buckets = instants.groupBy("_bucket").agg(F.max("utc_ms").alias("_last"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select("_bucket", F.max("_last").over(earlier).alias("_prev_last"))
+    rows = _instants(events).withColumn("_bucket", F.floor(F.col("utc_ms") / bucket_ms))
     in_bucket = Window.partitionBy("_bucket").orderBy("utc_ms")
-    prev = F.coalesce(F.lag("utc_ms").over(in_bucket), F.col("_prev_last"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    flagged = (instants.join(buckets, "_bucket")
-               .withColumn("_start", F.when(prev.isNull() | (F.col("utc_ms") - prev > gap_ms),
-                                            F.col("utc_ms")))
-               .withColumn("_incident", F.max("_start").over(running))
-               .checkpoint(eager=True))
-    bucket_last_start = flagged.groupBy("_bucket").agg(F.max("_start").alias("_bucket_start"))
-    carry = bucket_last_start.select("_bucket", F.max("_bucket_start").over(earlier).alias("_carry"))
-    assigned = (flagged.join(carry, "_bucket")
-                .select("utc_ms", "n", F.coalesce("_incident", "_carry").alias("incident"))
-                .checkpoint(eager=True))
-    agents = (pairs.join(assigned.select("utc_ms", "incident"), "utc_ms")
-              .groupBy("incident").agg(F.countDistinct("agente").alias("agents")))
-    sizes = assigned.groupBy("incident").agg(
-        F.max("utc_ms").alias("_end"), F.sum("n").alias("observations"))
-    return (sizes.join(agents, "incident")
+    gap = F.col("utc_ms") - F.lag("utc_ms").over(in_bucket)
+    # Rows before the first gap of their bucket have no _run yet.
+    runs = (rows.withColumn("_start", F.when(gap > gap_ms, F.col("utc_ms")))
+            .withColumn("_run", F.max("_start").over(in_bucket))
+            .groupBy("_bucket", "_run", "agente")
+            .agg(F.min("utc_ms").alias("_first"), F.max("utc_ms").alias("_last"), F.sum("n").alias("n"))
+            .checkpoint(eager=True).where(F.col("_bucket").isNotNull()))
+    buckets = runs.groupBy("_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("_run").alias("_run"))
+    order = Window.orderBy("_bucket")
+    before = F.lag("_last").over(order)
+    opened = buckets.withColumn(
+        "_opens", F.when(before.isNull() | (F.col("_first") - before > gap_ms), F.col("_first")))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    carry = opened.select("_bucket", F.greatest(F.max("_opens").over(order), F.max("_run").over(earlier)).alias("_carry"))
+    # Two-digit years bound the buckets: at most one per hour of a century.
+    return (runs.join(F.broadcast(carry), "_bucket")
+            .groupBy(F.coalesce("_run", "_carry").alias("incident"))
+            .agg(F.max("_last").alias("_end"), F.sum("n").alias("observations"),
+                 F.countDistinct("agente").alias("agents"))
             .select(millis_to_timestamp_ntz(F.col("incident")).alias("incident_start"),
                     millis_to_timestamp_ntz(F.col("_end")).alias("incident_end"),
                     F.col("observations").cast("long"), F.col("agents").cast("long")))

@@ -257,3 +257,17 @@ def test_event_rate_anomalies(case, window_days, min_days, factor):
         g = got[key]
         assert g[0] == n and abs(g[1] - median) < 1e-9 and g[2] == days
         assert abs(g[3] - n / median) < 1e-9
+
+
+def test_incidents_store_the_observations_once(case, monkeypatch):
+    df, _ = case
+    frame, stored = type(df), []
+    plain = frame.checkpoint
+
+    def counted(self, *args, **kwargs):
+        stored.append(self.columns)
+        return plain(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    events.incident_clusters(df)
+    assert len(stored) == 1

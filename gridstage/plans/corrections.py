@@ -16,7 +16,7 @@ from gridstage.model import EVENT_FILE_COLUMNS
 from gridstage.operators.keys import assign_dense_ids, max_id
 from gridstage.operators.lookups import first_match, lookup_join
 from gridstage.plans.rewrites import Change, RewriteRun
-from gridstage.plans.staging import data_rows, event_order
+from gridstage.plans.staging import data_rows, number_events
 from gridstage.sources.warehouse import SEGMENT_COLUMN, Warehouse, list_names, touch
 
 DELIVERY = ["src_file", "delivered_at"]
@@ -119,7 +119,7 @@ def apply_event_corrections(spark: SparkSession, warehouse: Warehouse, deliverie
         left = run.keep("left", left.select(*LINE, "idx", "id_terminal", "link_og", F.when(kept, F.col("id_evento")).alias("id_evento"),
                                             F.when(kept, F.col("created_at")).otherwise(F.col("since")).alias("created_at")))
         top = max(max_id(warehouse.table("evento"), "id_evento"), max_id(lines, "id_evento"))
-        added = run.keep("added", assign_dense_ids(left.where("id_evento is null").drop("id_evento"), event_order(), "id_evento", top))
+        added = run.keep("added", number_events(left.where("id_evento is null").drop("id_evento"), "id_evento", top))
         updated = left.where("id_evento is not null")
         deleted = run.keep("deleted", known.join(updated, "id_evento", "left_anti").select("id_evento"))
         columns = [c.split()[0] for c in LINES_SCHEMA.split(", ")]

@@ -34,7 +34,7 @@ from gridstage.plans.events import typed_event_log
 from gridstage.plans.loads import (
     event_summary, plan_event_load, plan_metadata_load,
 )
-from gridstage.plans.staging import data_rows, distinct_lines
+from gridstage.plans.staging import distinct_lines
 from gridstage.plans.synthetic import plan_seed
 from gridstage.functions.text import not_blank
 from gridstage.plans.reports import metadata_row_outcomes, validate_metadata_strict
@@ -266,7 +266,7 @@ def append_new_event_files(spark: SparkSession, warehouse: Warehouse, events: Da
         def plan():
             fresh = distinct_lines(events, EVENT_LOAD_COLUMNS).join(files, "src_file", "left_semi")
             ev = plan_event_load(fresh, warehouse.tables())
-            per_file = data_rows(fresh).groupBy("src_file").agg(
+            per_file = ev.keyed.groupBy("src_file").agg(
                 F.count(F.lit(1)).alias("events_added"),
                 F.count(F.when(not_blank("link_oscilo"), 1)).alias("links_added"))
             run.keep("report", files.join(per_file, "src_file", "left").select(

@@ -19,13 +19,28 @@ EVENT_DETAILS = {"evento_sp": "captures", "evento_og": "links", "evento_cf": "ma
 
 def reachable(scratch: Scratch, start: DataFrame, steps: DataFrame) -> DataFrame:
     """The ids of ``start`` and all that follow from them over any number of ``steps``, rows of
-    (id_evento, named). Each round adds what the one before leads to."""
-    reached = found = scratch.write(start.select("id_evento").distinct())
-    while not reached.isEmpty():
-        onward = steps.join(reached, "id_evento").select(F.col("named").alias("id_evento")).distinct()
+    (id_evento, named). Each round follows jumps twice as long as those of the round before, so
+    a long chain takes few rounds. Jumps that would multiply on the way keep their length."""
+    found = scratch.write(start.select("id_evento").distinct())
+    jumps = scratch.write(steps.select("id_evento", "named").distinct())
+    most, doubling = 2 * jumps.count(), True
+    while True:
+        onward = jumps.join(found, "id_evento", "left_semi").select(F.col("named").alias("id_evento")).distinct()
         reached = scratch.write(onward.join(found, "id_evento", "left_anti"))
+        if reached.isEmpty():
+            return found
         found = found.unionByName(reached)
-    return found
+        doubling = doubling and joined_jumps(jumps) <= most
+        if doubling:
+            first = jumps.select(F.col("id_evento").alias("first"), F.col("named").alias("id_evento"))
+            jumps = scratch.write(first.join(jumps, "id_evento").select(F.col("first").alias("id_evento"), "named").distinct())
+
+
+def joined_jumps(jumps: DataFrame) -> int:
+    """How many pairs of ``jumps`` there are of which one ends where the other begins."""
+    ends = jumps.groupBy(F.col("named").alias("id_evento")).agg(F.count("*").alias("ending"))
+    begins = jumps.groupBy("id_evento").agg(F.count("*").alias("beginning"))
+    return ends.join(begins, "id_evento").agg(F.sum(F.col("ending") * F.col("beginning"))).first()[0] or 0
 
 
 def archivable(scratch: Scratch, evento: DataFrame, instants: DataFrame, months: int) -> DataFrame:

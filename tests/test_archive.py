@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 
 from gridstage.model import TABLES
-from gridstage.plans.archive import EVENT_DETAILS, archive_old_events, restore_archived_events
+from gridstage.operators.materialize import Scratch
+from gridstage.plans.archive import EVENT_DETAILS, archive_old_events, reachable, restore_archived_events
 from gridstage.sources.warehouse import Warehouse
 
 
@@ -107,3 +108,24 @@ def test_restoring_a_month_that_was_never_archived(spark, sf_small, tmp_path):
     events = wh.table("evento").count()
     assert restore_archived_events(spark, wh, str(tmp_path / "archive"), [date(1999, 1, 1)], "restore-1").collect() == []
     assert wh.table("evento").count() == events
+
+
+def test_long_chains_are_followed_in_few_rounds(spark):
+    chain = [(i, i + 1) for i in range(200)]
+    loop = [(1000, 1001), (1001, 1002), (1002, 1000)]
+    steps = spark.createDataFrame([*chain, *loop, *loop, (2000, 2001)], "id_evento long, named long")
+    start = spark.createDataFrame([(20,), (20,), (1001,)], "id_evento long")
+    scratch = Scratch(spark, "chains")
+    found = [r["id_evento"] for r in reachable(scratch, start, steps).collect()]
+    assert sorted(found) == [*range(20, 201), 1000, 1001, 1002]
+    assert scratch._n <= 20  # rounds write their rows; one for each step would be 180
+    scratch.close()
+
+
+def test_events_that_name_many_and_are_named_by_many(spark):
+    """Jumps over such an event would be far more than the steps."""
+    steps = [(i, 50) for i in range(50)] + [(50, i) for i in range(51, 100)] + [(99, 100), (100, 101), (101, 102)]
+    scratch = Scratch(spark, "chains")
+    found = reachable(scratch, spark.createDataFrame([(7,)], "id_evento long"), spark.createDataFrame(steps, "id_evento long, named long"))
+    assert sorted(r["id_evento"] for r in found.collect()) == [7, *range(50, 103)]
+    scratch.close()

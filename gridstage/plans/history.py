@@ -85,19 +85,20 @@ def event_terminal_in_force(tables: dict[str, DataFrame], instants: DataFrame, h
     start or version stay, with NULLs. A terminal's versions travel as one small sorted list,
     so an event meets one lookup row and a busy terminal is spread over many tasks.
     """
-    events = tables["evento"].select("id_evento", "id_terminal").distinct()
+    starts = instants.groupBy("id_evento").agg(F.max("inicio_utc").alias("inicio_utc"))
+    # Dealt out by event for the join, equal rows lie together already.
+    events = tables["evento"].select("id_evento", "id_terminal").join(starts, "id_evento", "left").distinct()
     names = tables["terminal"].where("id_terminal is not null").groupBy("id_terminal").agg(
         F.collect_set(F.struct(*TERMINAL)).alias("names"))
-    named = lookup_join(events, names, ["id_terminal"]).select("id_evento", F.explode_outer("names").alias("t"))
-    starts = instants.groupBy("id_evento").agg(F.max("inicio_utc").alias("inicio_utc"))
-    rows = named.select("id_evento", "t.*").distinct().join(starts, "id_evento", "left")
+    named = (lookup_join(events, names, ["id_terminal"]).select("id_evento", "inicio_utc", F.explode_outer("names").alias("t"))
+             .select("id_evento", "inicio_utc", F.struct("t.*").alias("terminal")).distinct())
     # In a struct, NULL equals NULL; a version always has a name.
     versions = history.groupBy(F.struct(*TERMINAL).alias("terminal")).agg(
         F.array_sort(F.collect_list(F.struct("valid_from", "valid_to", *DATA[:-1]))).alias("versions"))
-    dated = lookup_join(rows.withColumn("terminal", F.struct(*TERMINAL)), versions, ["terminal"])
+    dated = lookup_join(named, versions, ["terminal"])
     holds = lambda v: (v["valid_from"] <= F.col("inicio_utc")) & (v["valid_to"].isNull() | (v["valid_to"] > F.col("inicio_utc")))
     return (dated.withColumn("v", F.get(F.filter("versions", holds), F.lit(0)))
-            .select("id_evento", "nm_terminal", "agente", "inicio_utc", "v.valid_from", *[f"v.{c}" for c in DATA[:-1]]))
+            .select("id_evento", "terminal.nm_terminal", "terminal.agente", "inicio_utc", "v.valid_from", *[f"v.{c}" for c in DATA[:-1]]))
 
 
 def event_terminal_in_force_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -66,6 +67,33 @@ def test_events_get_the_version_in_force(spark, request, monkeypatch, source, br
     assert any(row[4] is not None for row in wanted)
 
 
+def test_events_are_dealt_out_once_to_meet_their_starts(spark, monkeypatch):
+    monkeypatch.setattr("gridstage.operators.lookups.fits_broadcast", lambda *args: False)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        day = datetime(2025, 1, 1)
+        tables = {
+            "evento": spark.createDataFrame([(1, 7), (1, 7), (1, None), (2, 8), (3, 9), (3, None)], "id_evento long, id_terminal long"),
+            "terminal": spark.createDataFrame([(7, "A", "T1"), (7, "A", "T2"), (8, None, "T1"), (9, None, None)], "id_terminal long, agente string, nm_terminal string"),
+        }
+        instants = spark.createDataFrame([(1, day), (2, None)], "id_evento long, inicio_utc timestamp_ntz")
+        versions = spark.createDataFrame(
+            [("A", "T1", day, None, 230.0, 1.0, 2.0, "SP", "S")],
+            "agente string, nm_terminal string, valid_from timestamp_ntz, valid_to timestamp_ntz, tensao_base double, "
+            "latitude double, longitude double, state string, codigo_estacao string")
+        found = history.event_terminal_in_force(tables, instants, versions)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = [(r["id_evento"], r["agente"], r["nm_terminal"], r["tensao_base"]) for r in found.collect()]
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(rows, key=repr) == sorted([
+        (1, "A", "T1", 230.0), (1, "A", "T2", None), (1, None, None, None), (2, None, "T1", None), (3, None, None, None)], key=repr)
+    # The events, their starts, and the events with names to find equal ones.
+    assert len(re.findall(r"Exchange hashpartitioning\(id_evento", plan)) == 3
+
+
 @pytest.mark.parametrize("source", ["sf_small", "odd_dir"])
 def test_terminals_are_updated_under_their_ids(spark, request, tmp_path, source):
     folder = request.getfixturevalue(source)

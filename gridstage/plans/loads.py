Event stream (stream_event_files): parse each line once, read stored ids once

Symptom: Each micro-batch parsed its lines two times in full and read the stored event tables four times to find their largest ids, so the rows read grew with the tables times the batches.
Evidence: On 0.08 GB (2.9 million staged rows) 36.2 million rows were read and 1242 CPU seconds a GB spent. The two parsing stages took about half of the CPU time of a batch.
Fix: The outcome of parsing is stored and gives both the records and the malformed lines. The largest ids are read at the first batch of a start and carried on by the number of rows that each batch adds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1724 -> 1044 s, shuffle 2.71 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.39 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7593 -> 4376 s, shuffle 16.26 -> 16.26 GB, spill 0.00 -> 0.00 GB, read 26.80 -> 20.24 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1768 -> 1302 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstage.functions.text import clean_decimal, clean_scaled_digits, not_blank
+from gridstage.model import primary_key
 from gridstage.operators.keys import assign_dense_ids, max_id, number_in_place
 from gridstage.operators.lookups import first_match, lookup_join
 from gridstage.plans.staging import data_rows, drop_reason, number_events
@@ -194,32 +195,41 @@ class EventLoad:
         return self.rows
 
 
-def keyed_events(events: DataFrame, terminal: DataFrame, evento: DataFrame) -> DataFrame:
-    """Data rows keyed in load order, with the agent's lowest terminal id.
+def keyed_events(events: DataFrame, terminal: DataFrame, last_id: int) -> DataFrame:
+    """Data rows keyed after ``last_id`` in load order, with the agent's lowest terminal id.
 
     The agent lookup has one row per agent; its size is checked before it is
     broadcast, because one agent may report a large share of all rows.
     """
     rows = data_rows(events).select("src_file", "src_line", "idx", "agente", "link_oscilo")
     with_terminal = first_match(rows, terminal, "agente", "agente", "id_terminal", "id_terminal")
-    return number_events(with_terminal, "id_evento", max_id(evento, "id_evento"))
+    return number_events(with_terminal, "id_evento", last_id)
+
+
+def last_event_ids(tables: dict[str, DataFrame],
+                   details: Sequence[str] = ("evento_og", "evento_cf")) -> dict[str, int]:
+    """Largest stored id of evento and of the tables in ``details``."""
+    return {name: max_id(tables[name], primary_key(name)) for name in ("evento", *details)}
 
 
 def plan_event_load(events: DataFrame, tables: dict[str, DataFrame],
-                    details: Sequence[str] = ("evento_og", "evento_cf")) -> EventLoad:
-    """Events to add for the staged event rows, and their links and markers if wanted."""
-    keyed = keyed_events(events, tables["terminal"], tables["evento"])
+                    details: Sequence[str] = ("evento_og", "evento_cf"),
+                    last_ids: dict[str, int] | None = None) -> EventLoad:
+    """Events to add for the staged event rows, and their links and markers if wanted. Ids go on
+    after ``last_ids``, which are read from the tables unless the caller knows them."""
+    last = last_ids or last_event_ids(tables, details)
+    keyed = keyed_events(events, tables["terminal"], last["evento"])
     new = {"evento": keyed.select(
         "id_evento", F.lit("TIPO1").alias("tipo_gatilho"),
         F.lit(None).cast("long").alias("id_evento_validado"), "id_terminal", "src_file", "src_line")}
     if "evento_og" in details:
         links = number_in_place(
             keyed.where(not_blank("link_oscilo")).select("id_evento", "link_oscilo"),
-            "id_evento_og", max_id(tables["evento_og"], "id_evento_og"))
+            "id_evento_og", last["evento_og"])
         new["evento_og"] = links.select("id_evento_og", F.col("link_oscilo").alias("link_og"), "id_evento")
     if "evento_cf" in details:
         # Event ids are dense, so each marker's rank is its event's offset.
-        shift = max_id(tables["evento_cf"], "id_evento_cf") - max_id(tables["evento"], "id_evento")
+        shift = last["evento_cf"] - last["evento"]
         new["evento_cf"] = keyed.select((F.col("id_evento") + F.lit(shift)).alias("id_evento_cf"), "id_evento")
     dropped = events.select("src_file", "src_line", drop_reason().alias("reason")).where(
         F.col("reason").isNotNull())

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstage.model import (
@@ -55,46 +55,43 @@ class AuditFailed(RuntimeError):
 def audit_new_rows(new: dict[str, DataFrame], current: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
     """Violations (table, check, rows) among rows about to be appended.
 
-    Per table: one aggregate pass counts missing required values, NULL ids and trigger
-    types outside the domain; one grouping by id finds ids repeated within the new
-    rows; a semi join finds ids already stored. Foreign keys compare distinct child ids
-    with the parent ids as they will be after the load.
+    One grouping by id for each table that gets rows or is referred to by them: an id meets its
+    new rows, with their missing required values and trigger types outside the domain, its stored
+    rows and the new rows that refer to it. Keys shared by several new rows and missing ids that
+    are referred to count once.
     """
     checks: list[DataFrame] = []
-
-    def add(table: str, kind: str, bad: DataFrame) -> None:
-        checks.append(bad.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(table).alias("table_name"), F.lit(kind).alias("check_kind"), "rows"))
-
-    for table, rows in new.items():
+    for table in TABLES:
         key = primary_key(table)
-        counts = [F.count(F.when(F.col(key).isNull(), 1)).alias("primary_key")]
-        for column in REQUIRED.get(table, []):
-            counts.append(F.count(F.when(F.col(column).isNull(), 1)).alias(f"not_null:{column}"))
+        children = [fk for fk in FOREIGN_KEYS if fk.parent == table and fk.child in new]
+        if table not in new and not children:
+            continue
+        faults = {"not_null": [F.col(c).isNull() for c in REQUIRED.get(table, [])], "domain": []}
         if table in DOMAINS:
             column, allowed = DOMAINS[table]
-            counts.append(F.count(F.when(F.col(column).isNotNull() & ~F.col(column).isin(allowed), 1))
-                          .alias("domain"))
-        flat = rows.agg(*counts)
-        checks.append(flat.select(F.lit(table).alias("table_name"), F.explode(F.array(*[
-            F.struct(F.lit(c.split(":")[0]).alias("check_kind"), F.col(f"`{c}`").cast("long").alias("rows"))
-            for c in flat.columns])).alias("c")).select("table_name", "c.check_kind", "c.rows"))
-        ids = rows.select(key).where(F.col(key).isNotNull())
-        add(table, "primary_key", ids.groupBy(key).count().where(F.col("count") > 1))
-        add(table, "primary_key", ids.join(current[table].select(key).distinct(), key, "left_semi"))
-    for fk in FOREIGN_KEYS:
-        if fk.child not in new:
-            continue
-        parent = current[fk.parent].select(fk.parent_key)
-        if fk.parent in new:
-            parent = parent.unionByName(new[fk.parent].select(fk.parent_key))
-        child = new[fk.child].where(F.col(fk.column).isNotNull()).select(
-            F.col(fk.column).alias(fk.parent_key)).distinct()
-        add(fk.child, "foreign_key", child.join(parent.distinct(), fk.parent_key, "left_anti"))
-    found = (reduce(lambda a, b: a.unionByName(b), checks)
-             .groupBy("table_name", "check_kind").agg(F.sum("rows").alias("rows"))
-             .where(F.col("rows") > 0).collect())
-    return [(r["table_name"], r["check_kind"], int(r["rows"])) for r in found]
+            faults["domain"] = [F.col(column).isNotNull() & ~F.col(column).isin(allowed)]
+        faults = {kind: sum((found.cast("long") for found in each), F.lit(0)) for kind, each in faults.items() if each}
+        tallies = ["stored", "added", *faults, *[fk.child for fk in children]]
+
+        def tally(rows: DataFrame, column: str, **counted: Column) -> DataFrame:
+            return rows.select(F.col(column).alias("id"), *[counted.get(t, F.lit(0)).cast("long").alias(t) for t in tallies])
+
+        met = [tally(current[table], key, stored=F.lit(1))]
+        if table in new:
+            met.append(tally(new[table], key, added=F.lit(1), **faults))
+        met += [tally(new[fk.child], fk.column, **{fk.child: F.lit(1)}) for fk in children]
+        per_id = reduce(DataFrame.unionByName, met).groupBy("id").agg(*[F.sum(t).alias(t) for t in tallies])
+        shared = (F.col("added") > 1).cast("long") + F.when(F.col("stored") > 0, F.col("added")).otherwise(0)
+        found = [(table, "primary_key", F.when(F.col("id").isNull(), F.col("added")).otherwise(shared))]
+        found += [(table, kind, F.col(kind)) for kind in faults]
+        missing = F.col("id").isNotNull() & (F.col("stored") + F.col("added") == 0)
+        found += [(fk.child, "foreign_key", (missing & (F.col(fk.child) > 0)).cast("long")) for fk in children]
+        totals = per_id.agg(*[F.sum(rows).alias(f"{name}:{kind}") for name, kind, rows in found])
+        checks.append(totals.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(kind).alias("check_kind"), F.col(f"`{name}:{kind}`").alias("rows"))
+            for name, kind, _ in found])).alias("c")).select("c.*"))
+    violations = reduce(DataFrame.unionByName, checks).where("rows > 0").collect()
+    return [(r["table_name"], r["check_kind"], int(r["rows"])) for r in violations]
 
 
 class LoadRun:
@@ -184,11 +181,11 @@ def load_all(spark: SparkSession, warehouse: Warehouse, metadata: DataFrame, eve
         tables = warehouse.tables()
         meta, ev, new = _plan_full_load(metadata, events, tables)
         quarantine = run.keep("quarantine", meta.quarantine)
-        run.keep("dropped", ev.dropped)
+        ev.dropped = run.keep("dropped", ev.dropped)
         rejected = {r["table_name"]: int(r["n"]) for r in quarantine.groupBy("table_name").agg(
             F.count(F.lit(1)).alias("n")).collect()}
         summary = [(n, None, rejected.get(n, 0)) for n in meta.new_rows()]
-        summary += [(n, None, dropped) for n, _, dropped in event_summary(events, ev)]
+        summary += [(n, None, dropped) for n, _, dropped in event_summary(ev)]
         return new, summary
 
     run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
@@ -356,10 +353,10 @@ def load_event_log(spark: SparkSession, warehouse: Warehouse, events: DataFrame,
 
     def plan():
         load = plan_event_load(events, warehouse.tables(), details)
-        run.keep("dropped", load.dropped)
+        load.dropped = run.keep("dropped", load.dropped)
         run.keep("keyed", load.rows["evento"])
         new = {k: v.select(*WAREHOUSE_SCHEMAS[k].names) for k, v in load.new_rows().items()}
-        return new, [(name, None, dropped) for name, _, dropped in event_summary(events, load)]
+        return new, [(name, None, dropped) for name, _, dropped in event_summary(load)]
 
     run.stage(plan, lambda staged: audit_new_rows(staged, warehouse.tables()))
     order = ["evento", *details]

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gridstage.model import EVENT_TABLES, TABLES, referencing
+from gridstage.model import EVENT_TABLES, TABLES, WAREHOUSE_SCHEMAS, referencing
 from gridstage.plans import jobs
 from gridstage.plans.events import typed_event_log
 from gridstage.plans.loads import plan_event_load
@@ -93,6 +93,33 @@ def test_audit_new_rows_finds_each_kind(spark, sf_small):
     assert kinds == {"primary_key", "domain", "not_null", "foreign_key"}
 
 
+def test_audit_new_rows_counts_odd_ids_and_reads_new_rows_once_per_key(spark, tmp_path, monkeypatch):
+    """NULL ids, ids shared by new rows, ids stored twice, and missing ids that are referred to."""
+    rows = lambda name, *values: spark.createDataFrame(list(values), WAREHOUSE_SCHEMAS[name])
+    tables = {name: rows(name) for name in TABLES}
+    tables["terminal"] = rows("terminal", (1, 1.0, "a", None, None, None), (None, 1.0, "b", None, None, None))
+    tables["evento"] = rows("evento", *[(1, "TIPO1", None, 1)] * 2, (2, "TIPO2", None, None), (None, None, None, None))
+    staged = Warehouse(spark, str(tmp_path / "staged"))
+    for name, new in {
+            "evento": rows("evento", (1, "TIPO1", None, 1), (1, "X", None, 9), (5, None, None, 9), (5, "TIPO1", None, 8),
+                           (None, None, None, None), (7, "TIPO1", None, 1)),
+            "evento_og": rows("evento_og", (1, "a", 1), (2, "b", 77), (3, "c", 77), (4, "d", None), (5, "e", 7)),
+            "evento_cf": rows("evento_cf", (1, 2), (1, 78), (2, 79))}.items():
+        staged.write_segment(name, new, "new")
+    frame, collected = type(tables["evento"]), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: collected.append(rows) or collect(rows))
+    found = jobs.audit_new_rows({n: staged.table(n) for n in ("evento", "evento_og", "evento_cf")}, tables)
+    assert sorted(found) == [
+        ("evento", "domain", 1), ("evento", "foreign_key", 2), ("evento", "not_null", 2),
+        ("evento", "primary_key", 5),  # one NULL, two shared, two rows with a stored id
+        ("evento_cf", "foreign_key", 2), ("evento_cf", "primary_key", 1), ("evento_og", "foreign_key", 1)]
+    plan = collected[0]._jdf.queryExecution().optimizedPlan().toString()
+    # Each table once for its own key and once for the one that it refers to.
+    assert plan.count("parquet") == 6
+    assert "Join" not in plan
+
+
 def test_truncate_cascade_empties_event_tables_and_restarts_ids(spark, sf_small, staged, tmp_path):
     _, events = staged
     wh = copy_of(spark, sf_small, tmp_path / "wh")
